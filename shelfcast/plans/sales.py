@@ -113,7 +113,7 @@ def stock_cover(df: DataFrame) -> DataFrame:
 
 
 def weekly_sales_inventory(lines: DataFrame, inventory: DataFrame, date_dim: DataFrame,
-                           compat: bool = False) -> DataFrame:
+                           compat: bool = False, keep_exact: bool = False) -> DataFrame:
     """Weekly sales per warehouse and item beside the week's stock on hand.
 
     Default: the week's stock is its latest count (summed over that date's
@@ -122,6 +122,8 @@ def weekly_sales_inventory(lines: DataFrame, inventory: DataFrame, date_dim: Dat
     k and stock is the sum of all k counts.  Both agree when k <= 1.
     Rows are kept when the (multiplied) weekly quantity is positive; a
     multiplier k >= 1 keeps the sign, so the filter runs before the join.
+    ``keep_exact`` adds the exact decimal amount as ``_amount`` for jobs that
+    sum it further.
     """
     sales = weekly_sales(lines, date_dim).where(F.col("qty") > 0)
     stock = weekly_stock(inventory, date_dim)
@@ -140,7 +142,8 @@ def weekly_sales_inventory(lines: DataFrame, inventory: DataFrame, date_dim: Dat
                      zero_if_null(F.col("latest_qty")).alias("inv_qty_wk"))
     j = stock_cover(j.withColumn("sum_amt_wk", money(F.col("_amount")))
                     .withColumn("sum_profit_wk", money(F.col("_profit"))))
-    return j.withColumnRenamed("week_sk", "sold_wk_sk").select(*WEEKLY_COLUMNS)
+    extra = ["_amount"] if keep_exact else []
+    return j.withColumnRenamed("week_sk", "sold_wk_sk").select(*WEEKLY_COLUMNS, *extra)
 
 
 def lines_of(t: Tables, columns=None) -> DataFrame:
