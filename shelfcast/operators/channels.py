@@ -30,7 +30,7 @@ def conform(df: DataFrame, channel: str, prefix: str,
             columns: Iterable[str] = LINE_COLUMNS) -> DataFrame:
     """One channel's lines with unprefixed names and a channel label."""
     return df.select(F.lit(channel).alias("channel"),
-                     *[F.col(prefix + c).alias(c) for c in columns])
+                     *[F.col(prefix + c).alias(c) for c in columns if c != "channel"])
 
 
 def sales_lines(frames: Mapping[str, DataFrame],

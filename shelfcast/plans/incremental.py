@@ -55,22 +55,29 @@ def first_day_of_weeks_from(date_dim: DataFrame, week_sk):
             .agg(F.min("d_date_sk")).first()[0])
 
 
-def refresh_daily_sales(store: Store, t: Tables, cutoff, since=None):
-    """Rebuilds daily sales from the table's newest day (or from ``since``)."""
+def _lines(t: Tables, cutoff, lines):
+    return visible_lines(t, cutoff) if lines is None else lines
+
+
+def refresh_daily_sales(store: Store, t: Tables, cutoff, since=None, lines=None, token=None):
+    """Rebuilds daily sales from the table's newest day (or from ``since``).
+
+    ``lines`` replaces the raw channels as the source (for landed lines)."""
     mark = store.mark(DAILY_SALES, "sold_date_sk") if since is None else since
-    lines = visible_lines(t, cutoff)
+    lines = _lines(t, cutoff, lines)
     if mark is not None:
         lines = lines.where(F.col("sold_date_sk") >= F.lit(mark))
     store.replace_from(DAILY_SALES, sales.daily_sales(lines, t.date_dim), "sold_date_sk",
-                       mark, token=f"{cutoff}")
+                       mark, token=token or f"{cutoff}")
     return mark
 
 
-def refresh_weekly_sales_inventory(store: Store, t: Tables, cutoff, since=None):
+def refresh_weekly_sales_inventory(store: Store, t: Tables, cutoff, since=None, lines=None,
+                                   token=None):
     """Rebuilds the weekly fact from the table's newest week on; stock is
     read for those weeks only."""
     mark = store.mark(WEEKLY_SALES, "sold_wk_sk") if since is None else since
-    lines, inventory = visible_lines(t, cutoff), t.inventory
+    lines, inventory = _lines(t, cutoff, lines), t.inventory
     if mark is not None:
         first_day = first_day_of_weeks_from(t.date_dim, mark)
         if first_day is None:
@@ -80,23 +87,24 @@ def refresh_weekly_sales_inventory(store: Store, t: Tables, cutoff, since=None):
     weekly = sales.weekly_sales_inventory(lines, inventory, t.date_dim)
     if mark is not None:
         weekly = weekly.where(F.col("sold_wk_sk") >= F.lit(mark))
-    store.replace_from(WEEKLY_SALES, weekly, "sold_wk_sk", mark, token=f"{cutoff}")
+    store.replace_from(WEEKLY_SALES, weekly, "sold_wk_sk", mark, token=token or f"{cutoff}")
     return mark
 
 
-def refresh_daily_customers(store: Store, t: Tables, cutoff, since=None):
+def refresh_daily_customers(store: Store, t: Tables, cutoff, since=None, lines=None, token=None):
     mark = store.mark(DAILY_CUSTOMERS, "purchase_date_sk") if since is None else since
-    lines = visible_lines(t, cutoff)
+    lines = _lines(t, cutoff, lines)
     if mark is not None:
         lines = lines.where(F.col("sold_date_sk") >= F.lit(mark))
     store.replace_from(DAILY_CUSTOMERS, customers.daily_customers(lines, t.date_dim),
-                       "purchase_date_sk", mark, token=f"{cutoff}")
+                       "purchase_date_sk", mark, token=token or f"{cutoff}")
     return mark
 
 
-def refresh_weekly_customer_count(store: Store, t: Tables, cutoff, since=None):
+def refresh_weekly_customer_count(store: Store, t: Tables, cutoff, since=None, lines=None,
+                                  token=None):
     mark = store.mark(WEEKLY_COUNTS, "purchase_wk_sk") if since is None else since
-    lines = visible_lines(t, cutoff)
+    lines = _lines(t, cutoff, lines)
     if mark is not None:
         first_day = first_day_of_weeks_from(t.date_dim, mark)
         if first_day is None:
@@ -105,7 +113,7 @@ def refresh_weekly_customer_count(store: Store, t: Tables, cutoff, since=None):
     counts = customers.weekly_customer_count(lines, t.date_dim)
     if mark is not None:
         counts = counts.where(F.col("purchase_wk_sk") >= F.lit(mark))
-    store.replace_from(WEEKLY_COUNTS, counts, "purchase_wk_sk", mark, token=f"{cutoff}")
+    store.replace_from(WEEKLY_COUNTS, counts, "purchase_wk_sk", mark, token=token or f"{cutoff}")
     return mark
 
 
