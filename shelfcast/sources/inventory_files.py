@@ -25,7 +25,7 @@ FIELDS = ["inv_date_sk", "inv_item_sk", "inv_quantity_on_hand", "inv_warehouse_s
 REQUIRED = ["inv_date_sk", "inv_item_sk", "inv_warehouse_sk"]
 INVENTORY_COLUMNS = FIELDS
 
-_INTEGER = r"^-?[0-9]+$"
+_INTEGER = r"\A-?[0-9]+\z"
 
 
 def _is_int64(text: Column) -> Column:
@@ -77,8 +77,8 @@ def read_stock_files(spark: SparkSession, path: str) -> DataFrame:
     files are one count per item and warehouse and stay far below a task's
     memory.
     """
-    files = (spark.read.option("wholetext", "true").text(path)
-             .select(F.input_file_name().alias("file_name"), F.col("value")))
+    files = (spark.read.text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("file_name"), F.col("value")))
     lines = files.select("file_name", F.posexplode(F.split(F.col("value"), "\n", -1)))
     lines = lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"),
                          F.col("col").alias("line"))
