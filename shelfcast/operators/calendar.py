@@ -16,6 +16,19 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import small
 
+# Derived calendar frames by source frame, so that repeated joins reuse one
+# frame and its size proof.  The source is kept so its id is not reused.
+_derived: dict[tuple[str, int], tuple[DataFrame, DataFrame]] = {}
+
+
+def _memo(kind: str, date_dim: DataFrame, build) -> DataFrame:
+    key = (kind, id(date_dim))
+    hit = _derived.get(key)
+    if hit is None or hit[0] is not date_dim:
+        hit = (date_dim, build())
+        _derived[key] = hit
+    return hit[1]
+
 
 def days(date_dim: DataFrame) -> DataFrame:
     """Day key with its date, weekday, week and year."""
@@ -24,8 +37,8 @@ def days(date_dim: DataFrame) -> DataFrame:
 
 def sundays(date_dim: DataFrame) -> DataFrame:
     """One row per Sunday: the week's name and its key ``week_sk``."""
-    return (date_dim.where(F.col("day_of_wk_num") == 0)
-            .select("yr_num", "wk_num", F.col("d_date_sk").alias("week_sk")))
+    return _memo("sundays", date_dim, lambda: date_dim.where(F.col("day_of_wk_num") == 0)
+                 .select("yr_num", "wk_num", F.col("d_date_sk").alias("week_sk")))
 
 
 def day_weeks(date_dim: DataFrame) -> DataFrame:
@@ -33,8 +46,10 @@ def day_weeks(date_dim: DataFrame) -> DataFrame:
 
     Inner join on the week's name: days of a week without a Sunday vanish.
     """
-    d = date_dim.select("d_date_sk", "cal_dt", "wk_num", "yr_num")
-    return d.join(small(sundays(date_dim)), ["yr_num", "wk_num"], "inner")
+    def build():
+        d = date_dim.select("d_date_sk", "cal_dt", "wk_num", "yr_num")
+        return d.join(small(sundays(date_dim)), ["yr_num", "wk_num"], "inner")
+    return _memo("day_weeks", date_dim, build)
 
 
 def with_week(df: DataFrame, date_key: str, date_dim: DataFrame,
@@ -44,17 +59,18 @@ def with_week(df: DataFrame, date_key: str, date_dim: DataFrame,
     Rows whose date is unknown to the calendar, or whose week has no Sunday,
     are dropped.
     """
-    w = day_weeks(date_dim).select(
+    w = _memo("week_lookup" + prefix, date_dim, lambda: day_weeks(date_dim).select(
         F.col("d_date_sk").alias("_day"), F.col("week_sk").alias(prefix + "week_sk"),
-        F.col("wk_num").alias(prefix + "wk_num"), F.col("yr_num").alias(prefix + "yr_num"))
+        F.col("wk_num").alias(prefix + "wk_num"), F.col("yr_num").alias(prefix + "yr_num")))
     return (df.join(small(w), F.col(date_key) == F.col("_day"), "inner").drop("_day"))
 
 
 def with_week_names(df: DataFrame, date_key: str, date_dim: DataFrame,
                     wk_name: str, yr_name: str) -> DataFrame:
     """Left-joins ``df`` to the calendar: week and year, NULL when unknown."""
-    d = date_dim.select(F.col("d_date_sk").alias("_day"),
-                        F.col("wk_num").alias(wk_name), F.col("yr_num").alias(yr_name))
+    d = _memo(f"names:{wk_name}:{yr_name}", date_dim, lambda: date_dim.select(
+        F.col("d_date_sk").alias("_day"), F.col("wk_num").alias(wk_name),
+        F.col("yr_num").alias(yr_name)))
     return df.join(small(d), F.col(date_key) == F.col("_day"), "left").drop("_day")
 
 

@@ -14,9 +14,11 @@ copy), and ends with the same table.
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 PART = "part"
@@ -53,6 +55,39 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/{COMMITTED}")
 
 
+SCHEMA = "_SCHEMA.json"
+
+
+def write_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Keeps a table's schema beside its files, so an empty table reads."""
+    fs, p = _fs(spark, f"{path}/{SCHEMA}")
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(schema.json().encode()))
+    finally:
+        out.close()
+
+
+def read_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    fs, p = _fs(spark, f"{path}/{SCHEMA}")
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream))
+        text = "".join(iter(reader.readLine, None))
+    finally:
+        stream.close()
+    return T.StructType.fromJson(json.loads(text))
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    schema = read_schema(spark, path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Removes a folder this run created itself (staging only)."""
     fs, p = _fs(spark, path)
@@ -76,12 +111,13 @@ class Store:
             [d for d in list_dirs(self.spark, self.path(name)) if d.startswith(PART + "=")])
 
     def read(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
+        df = read_parquet(self.spark, self.path(name))
         return df.drop(PART) if PART in df.columns else df
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replaces a whole table (no partitions)."""
         df.write.mode("overwrite").parquet(self.path(name))
+        write_schema(self.spark, self.path(name), df.schema)
         mark_committed(self.spark, self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
@@ -100,7 +136,7 @@ class Store:
         parts = sorted((int(d.split("=", 1)[1]) for d in list_dirs(self.spark, self.path(name))
                         if d.startswith(PART + "=")), reverse=True)
         for part in parts:
-            df = self.spark.read.parquet(self.path(name)).where(F.col(PART) == part)
+            df = read_parquet(self.spark, self.path(name)).where(F.col(PART) == part)
             value = df.agg(F.max(period)).first()[0]
             if value is not None:
                 return value
@@ -113,17 +149,17 @@ class Store:
         digest = hashlib.sha1(f"{name}|{period}|{since}|{token}".encode()).hexdigest()[:16]
         staging = f"{self.root}/_staging/{name}-{digest}"
         made_here = False
+        new = rebuilt.withColumn(PART, self._bucket(period))
         if not is_committed(self.spark, staging):
-            new = rebuilt.withColumn(PART, self._bucket(period))
             if since is not None and self.exists(name):
                 first_part = int(since) // self.width
-                old = self.spark.read.parquet(self.path(name))
+                old = read_parquet(self.spark, self.path(name))
                 kept = old.where((F.col(PART) >= first_part) & (F.col(period) < F.lit(since)))
                 new = kept.select(*new.columns).unionByName(new)
             new.write.mode("overwrite").partitionBy(PART).parquet(staging)
             mark_committed(self.spark, staging)
             made_here = True
-        staged = self.spark.read.parquet(staging)
+        staged = self.spark.read.schema(new.schema).parquet(staging)
         affected = {r[0] for r in staged.select(PART).distinct().collect()}
         if since is None:
             staged.write.mode("overwrite").partitionBy(PART).parquet(self.path(name))
@@ -138,6 +174,7 @@ class Store:
                     if part >= first_part and part not in affected:
                         empty = staged.where(F.lit(False)).drop(PART)
                         empty.write.mode("overwrite").parquet(f"{self.path(name)}/{d}")
+        write_schema(self.spark, self.path(name), new.schema)
         mark_committed(self.spark, self.path(name))
         if made_here:
             remove_own(self.spark, staging)
