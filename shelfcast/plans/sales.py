@@ -117,7 +117,7 @@ def weekly_sales_inventory(lines: DataFrame, inventory: DataFrame, date_dim: Dat
     """Weekly sales per warehouse and item beside the week's stock on hand.
 
     Default: the week's stock is its latest count (summed over that date's
-    rows).  ``compat=True`` reproduces the original formula, where each of
+    rows).  ``compat=True`` reproduces the legacy formula, where each of
     the week's k stock rows repeats the week's sales: sums are multiplied by
     k and stock is the sum of all k counts.  Both agree when k <= 1.
     Rows are kept when the (multiplied) weekly quantity is positive; a
