@@ -37,7 +37,13 @@ def relationship_edges() -> list[tuple[str, str, str, str]]:
 
 
 def _dim_keys(t: Tables, dim: str, key: str) -> DataFrame:
-    return t[dim].select(F.col(key).alias("_dk")).where(F.col("_dk").isNotNull()).distinct()
+    """Distinct non-NULL keys of a dimension, one frame per table, so that
+    its size is proven once for all the edges that use it."""
+    cache = t.__dict__.setdefault("_dim_keys", {})
+    if (dim, key) not in cache:
+        cache[(dim, key)] = (t[dim].select(F.col(key).alias("_dk"))
+                             .where(F.col("_dk").isNotNull()).distinct())
+    return cache[(dim, key)]
 
 
 def relationship_coverage(t: Tables) -> DataFrame:
@@ -45,8 +51,9 @@ def relationship_coverage(t: Tables) -> DataFrame:
     out = None
     for table, col, dim, key in relationship_edges():
         per_key = t[table].groupBy(F.col(col).alias("_fk")).agg(F.count(F.lit(1)).alias("_n"))
-        keys = _dim_keys(t, dim, key).withColumn("_hit", F.lit(True))
-        j = join_dim(per_key, keys, F.col("_fk") == F.col("_dk"), "left")
+        keys = _dim_keys(t, dim, key)
+        j = join_dim(per_key, keys, F.col("_fk") == F.col("_dk"), "left").withColumn(
+            "_hit", F.when(F.col("_dk").isNotNull(), F.lit(True)))
         orphan = F.col("_fk").isNotNull() & F.col("_hit").isNull()
         row = j.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("fact_rows"),
                     F.coalesce(F.sum(F.when(F.col("_fk").isNull(), F.col("_n"))), F.lit(0)).alias("null_keys"),
