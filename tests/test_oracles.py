@@ -2,13 +2,14 @@
 
 import pytest
 
-from shelfcast.plans import (customers, profiling, quality, reports, sales)
+from shelfcast.plans import customers, profiling, quality, reports, sales
+from shelfcast.sources import inventory_files
 from shelfcast.plans.oracles import oracle_sql
 
 from tests.oracle import assert_same
 
 BUILDERS = {name[len("build_"):]: getattr(m, name)
-            for m in (customers, profiling, quality, reports, sales)
+            for m in (customers, profiling, quality, reports, sales, inventory_files)
             for name in dir(m) if name.startswith("build_")}
 NAMES = sorted(oracle_sql())
 
