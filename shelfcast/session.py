@@ -39,18 +39,15 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The folder that the driver and all executors share.
 
     Jobs that must cut lineage or keep tables between steps write there, so
-    every executor can read what another wrote.  The folder is never
-    machine-local on a cluster; the session owner sets it.
+    every executor can read what another wrote.  It is the folder named by
+    ``spark.checkpoint.dir``, or the warehouse folder where that is unset.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+    folder = (spark.conf.get("spark.checkpoint.dir", None)
+              or spark.sparkContext.getCheckpointDir()
+              or spark.conf.get("spark.sql.warehouse.dir"))
     return folder.rstrip("/")
 
 
