@@ -36,6 +36,9 @@ from shelfcast.llm.storage import stored
 BITS = 64
 SEED = 42
 HASHES_AT_ONCE = 1 << 16
+# The parts are planned for at least this many fingerprints, so that a growing
+# corpus keeps its plan and the share of candidates stays small.
+PLANNED_FOR = 10_000_000
 
 
 def fingerprint(text: bytes | None, shingle: int = 3) -> int:
@@ -112,7 +115,7 @@ def agreement(share: np.ndarray, bits: list[int], most: int) -> list[float]:
 
 def plan_parts(together: np.ndarray, n: int, max_distance: int) -> list[tuple[list[int], int]]:
     """Parts and their thresholds with the fewest expected rows to compare."""
-    share = np.diag(together) / max(n, 1)
+    share, planned = np.diag(together) / max(n, 1), max(n, PLANNED_FOR)
     points = sum(math.comb(BITS, k) for k in range(max_distance // 2 + 1))
     best: tuple[float, list[tuple[list[int], int]]] = (math.inf, [])
     for count in range(1, max_distance + 2):
@@ -124,7 +127,7 @@ def plan_parts(together: np.ndarray, n: int, max_distance: int) -> list[tuple[li
             step: dict[int, tuple[float, list[int]]] = {}
             for spent, (cost, chosen) in cheapest.items():
                 for t in range(-1, max_distance + 1):
-                    rows = 0.0 if t < 0 else math.comb(len(bits), t) + points * min(1.0, n * likely[t])
+                    rows = 0.0 if t < 0 else math.comb(len(bits), t) + points * min(1.0, planned * likely[t])
                     if cost + rows < step.get(spent + t, (math.inf, []))[0]:
                         step[spent + t] = (cost + rows, [*chosen, t])
             cheapest = step
