@@ -3,9 +3,10 @@
 The index stores, for each looked-up term, where it stands in which document
 (its postings) with the words around it.  A phrase is found by taking the
 postings of its rarest terms, moving each by the term's offset in the phrase
-and keeping the places on which all the moved lists agree.  The stored words
-around the rarest term then settle whether the whole phrase stands there, or
-at least all its words close together.  Documents are read twice and never
+and keeping the places on which all the moved lists agree.  The words stored
+with a posting tell at once whether the whole phrase stands around it, or at
+least all its words close together; other postings are left out of the lists
+before these are shuffled.  Documents are read twice and never
 shuffled: once to count how rare the terms are, once to write the postings.
 """
 
@@ -67,18 +68,17 @@ def phrase_matches(docs: DataFrame, wanted: DataFrame, size: int = 10) -> DataFr
     """
     terms = rarest_terms(docs, wanted)
     index = positional_index(docs, terms, size - 1)
+    begin = F.col("pos") - F.col("shift") - F.col("from")
+    stands = F.when(begin >= 0, F.slice("around", F.greatest(begin, F.lit(0)) + 1, F.size("phrase"))
+                    == F.col("phrase")).otherwise(False)
+    near = F.when(F.col("rank") == 1, F.size(F.array_except("phrase", "around")) == 0).otherwise(False)
     lists = index.join(small(terms), "term").select(
-        "phrase", "doc_id", (F.col("pos") - F.col("shift")).alias("start"), "rank",
-        F.when(F.col("rank") == 1, F.struct("from", "around")).alias("seen"))
-    places = (lists.groupBy("phrase", "doc_id", "start")
-              .agg(F.count(F.lit(1)).alias("agree"), F.max("seen").alias("seen")).where("seen IS NOT NULL"))
-    begin = F.col("start") - F.col("seen.from")
-    here = F.when(begin >= 0, F.slice("seen.around", F.greatest(begin, F.lit(0)) + 1, F.size("phrase")))
-    exact = (F.col("agree") == F.least(F.size("phrase"), F.lit(RAREST))) & F.coalesce(
-        here == F.col("phrase"), F.lit(False))
-    near = F.size(F.array_except("phrase", "seen.around")) == 0
-    return places.select("phrase", "doc_id", "start", exact.alias("exact"), near.alias("near")).where(
-        "exact OR near").drop("near")
+        "phrase", "doc_id", (F.col("pos") - F.col("shift")).alias("start"),
+        stands.cast("int").alias("stands"), near.cast("int").alias("near")).where("stands + near > 0")
+    places = lists.groupBy("phrase", "doc_id", "start").agg(F.sum("stands").alias("agree"), F.max("near").alias("near"))
+    exact = F.col("agree") == F.least(F.size("phrase"), F.lit(RAREST))
+    return places.select("phrase", "doc_id", "start", exact.alias("exact"), "near").where(
+        "exact OR near = 1").drop("near")
 
 
 def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
