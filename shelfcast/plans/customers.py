@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import calendar
 from shelfcast.operators.channels import channel_frames, eligible, sales_lines
+from shelfcast.sources.store import written
 from shelfcast.sources.tables import Tables
 
 CUSTOMER_LINE_COLUMNS = ["bill_customer_sk", "sold_date_sk", "quantity", "sales_price"]
@@ -90,12 +91,12 @@ def _lines(t: Tables) -> DataFrame:
 
 def build_daily_customers(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return daily_customers(_lines(t), t.date_dim)
+    return written(daily_customers(_lines(t), t.date_dim), "daily_customers")
 
 
 def build_weekly_customer_count(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return weekly_customer_count(_lines(t), t.date_dim)
+    return written(weekly_customer_count(_lines(t), t.date_dim), "weekly_customer_count")
 
 
 def build_customer_channel_overlap_weekly(spark: SparkSession, folder: str) -> DataFrame:

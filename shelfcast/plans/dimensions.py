@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import calendar, scd2
 from shelfcast.operators.channels import channel_frames, sales_lines
 from shelfcast.operators.joins import join_dim, small
+from shelfcast.sources.store import written
 from shelfcast.sources.tables import Tables
 
 KEY = "c_customer_sk"
@@ -137,8 +138,8 @@ def sales_customer_asof(lines: DataFrame, history: DataFrame, date_dim: DataFram
     date; lines without such a version keep NULL version columns.
 
     The join is an equi-join on the customer key with the validity range as
-    an extra condition; adaptive execution splits a hot customer's
-    partitions.
+    an extra condition.  Pass a stored history: adaptive execution then splits
+    the partition of a customer with very many lines.
     """
     days = date_dim.select(F.col("d_date_sk").alias("_day"), "cal_dt")
     l = (lines.where(F.col("bill_customer_sk").isNotNull())
@@ -163,18 +164,24 @@ def extract_conflicts(feed: DataFrame) -> DataFrame:
             .where(F.col("versions") > 1))
 
 
+def stored_history(feed: DataFrame) -> DataFrame:
+    """The history as a written table, with the conflicting keys beside it."""
+    return written(customer_history(feed), "customer_history", customer_extract_conflicts=extract_conflicts(feed))
+
+
 def build_customer_history(spark: SparkSession, folder: str) -> DataFrame:
-    return customer_history(Tables(spark, folder).customer_feed)
+    """The history; keys with conflicting rows in an extract are set aside in a table beside it."""
+    return stored_history(Tables(spark, folder).customer_feed)
 
 
 def build_customer_dim_current(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return customer_dim_current(customer_history(t.customer_feed), t)
+    return written(customer_dim_current(customer_history(t.customer_feed), t), "customer_dim")
 
 
 def build_customer_dim_history(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return customer_dim_history(customer_history(t.customer_feed), t)
+    return written(customer_dim_history(customer_history(t.customer_feed), t), "customer_dim")
 
 
 def latest_extract_date(feed: DataFrame):
@@ -219,4 +226,4 @@ def build_sales_customer_asof(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     lines = sales_lines(channel_frames(t), ["order_number", "item_sk", "sold_date_sk",
                                             "bill_customer_sk", "quantity"])
-    return sales_customer_asof(lines, customer_history(t.customer_feed), t.date_dim)
+    return sales_customer_asof(lines, stored_history(t.customer_feed), t.date_dim)

@@ -59,7 +59,7 @@ def _lines(t: Tables, cutoff, lines):
     return visible_lines(t, cutoff) if lines is None else lines
 
 
-def refresh_daily_sales(store: Store, t: Tables, cutoff, since=None, lines=None, token=None):
+def refresh_daily_sales(store: Store, t: Tables, cutoff, since=None, lines=None):
     """Rebuilds daily sales from the table's newest day (or from ``since``).
 
     ``lines`` replaces the raw channels as the source (for landed lines)."""
@@ -68,12 +68,11 @@ def refresh_daily_sales(store: Store, t: Tables, cutoff, since=None, lines=None,
     if mark is not None:
         lines = lines.where(F.col("sold_date_sk") >= F.lit(mark))
     store.replace_from(DAILY_SALES, sales.daily_sales(lines, t.date_dim), "sold_date_sk",
-                       mark, token=token or f"{cutoff}")
+                       mark)
     return mark
 
 
-def refresh_weekly_sales_inventory(store: Store, t: Tables, cutoff, since=None, lines=None,
-                                   token=None):
+def refresh_weekly_sales_inventory(store: Store, t: Tables, cutoff, since=None, lines=None):
     """Rebuilds the weekly fact from the table's newest week on; stock is
     read for those weeks only."""
     mark = store.mark(WEEKLY_SALES, "sold_wk_sk") if since is None else since
@@ -87,22 +86,21 @@ def refresh_weekly_sales_inventory(store: Store, t: Tables, cutoff, since=None,
     weekly = sales.weekly_sales_inventory(lines, inventory, t.date_dim)
     if mark is not None:
         weekly = weekly.where(F.col("sold_wk_sk") >= F.lit(mark))
-    store.replace_from(WEEKLY_SALES, weekly, "sold_wk_sk", mark, token=token or f"{cutoff}")
+    store.replace_from(WEEKLY_SALES, weekly, "sold_wk_sk", mark)
     return mark
 
 
-def refresh_daily_customers(store: Store, t: Tables, cutoff, since=None, lines=None, token=None):
+def refresh_daily_customers(store: Store, t: Tables, cutoff, since=None, lines=None):
     mark = store.mark(DAILY_CUSTOMERS, "purchase_date_sk") if since is None else since
     lines = _lines(t, cutoff, lines)
     if mark is not None:
         lines = lines.where(F.col("sold_date_sk") >= F.lit(mark))
     store.replace_from(DAILY_CUSTOMERS, customers.daily_customers(lines, t.date_dim),
-                       "purchase_date_sk", mark, token=token or f"{cutoff}")
+                       "purchase_date_sk", mark)
     return mark
 
 
-def refresh_weekly_customer_count(store: Store, t: Tables, cutoff, since=None, lines=None,
-                                  token=None):
+def refresh_weekly_customer_count(store: Store, t: Tables, cutoff, since=None, lines=None):
     mark = store.mark(WEEKLY_COUNTS, "purchase_wk_sk") if since is None else since
     lines = _lines(t, cutoff, lines)
     if mark is not None:
@@ -113,7 +111,7 @@ def refresh_weekly_customer_count(store: Store, t: Tables, cutoff, since=None, l
     counts = customers.weekly_customer_count(lines, t.date_dim)
     if mark is not None:
         counts = counts.where(F.col("purchase_wk_sk") >= F.lit(mark))
-    store.replace_from(WEEKLY_COUNTS, counts, "purchase_wk_sk", mark, token=token or f"{cutoff}")
+    store.replace_from(WEEKLY_COUNTS, counts, "purchase_wk_sk", mark)
     return mark
 
 
@@ -289,9 +287,9 @@ def build_backfill_daily_sales(spark: SparkSession, folder: str, c1=None, c2=Non
 
 
 def latest_extract_before(t: Tables, cutoff):
-    """The latest extract date before the cut-off's date."""
-    cut = F.lit(cutoff).cast("timestamp").cast("date")
-    return t.customer_feed.where(F.col("extract_date") <= cut).agg(F.max("extract_date")).first()[0]
+    """The latest extract whose midnight lies before the cut-off."""
+    earlier = F.col("extract_date").cast("timestamp") < F.lit(cutoff).cast("timestamp")
+    return t.customer_feed.where(earlier).agg(F.max("extract_date")).first()[0]
 
 
 def build_refresh_customer_dim(spark: SparkSession, folder: str, extract_date=None) -> DataFrame:

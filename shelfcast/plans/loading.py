@@ -3,6 +3,8 @@ copies of dimensions into the analytics layer."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from shelfcast.sources import inventory_files
 from shelfcast.sources.store import Store
 from shelfcast.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 class LoadError(RuntimeError):
     """A stock load that could not complete; the run must not report success."""
@@ -19,7 +23,8 @@ class LoadError(RuntimeError):
 def load_inventory(store: Store, lines: DataFrame, target: str = "inventory",
                    quarantine: str = "inventory_rejects") -> dict:
     """Truncates and reloads ``target`` with the loading lines and sets the
-    rejected ones aside with their reason.
+    rejected ones aside with their reason.  The counts are logged and kept in
+    the table ``<target>_load_report``.
 
     Lines are judged once into a staged table, so good rows and rejects come
     from the same parse.  Returns the loaded and rejected counts; any
@@ -32,9 +37,12 @@ def load_inventory(store: Store, lines: DataFrame, target: str = "inventory",
         store.overwrite(target, inventory_files.loaded_rows(parsed))
         store.overwrite(quarantine, inventory_files.rejected_lines(parsed))
         counts = parsed.agg(F.count_if(F.col("reason").isNull()).alias("loaded"),
-                            F.count_if(F.col("reason").isNotNull()).alias("rejected")).first()
+                            F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+        store.overwrite(f"{target}_load_report", counts)
+        counts = store.read(f"{target}_load_report").first()
     except Exception as exc:
         raise LoadError(f"stock load into {target} failed: {exc}") from exc
+    log.info("stock load into %s: %d lines loaded, %d rejected", target, counts["loaded"], counts["rejected"])
     return {"loaded": counts["loaded"], "rejected": counts["rejected"]}
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.measures import line_amount, money, ratio6, zero_if_null
 from shelfcast.operators import calendar
 from shelfcast.operators.channels import channel_frames, eligible, sales_lines
+from shelfcast.sources.store import written
 from shelfcast.sources.tables import Tables
 
 WEEK_KEYS = ["warehouse_sk", "item_sk", "week_sk"]
@@ -152,12 +153,12 @@ def lines_of(t: Tables, columns=None) -> DataFrame:
 
 def build_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return daily_sales(lines_of(t), t.date_dim)
+    return written(daily_sales(lines_of(t), t.date_dim), "daily_aggregated_sales")
 
 
 def build_weekly_sales_inventory(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return weekly_sales_inventory(lines_of(t), t.inventory, t.date_dim)
+    return written(weekly_sales_inventory(lines_of(t), t.inventory, t.date_dim), "weekly_sales_inventory")
 
 
 def build_weekly_sales_inventory_compat(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,25 +1,28 @@
 """Built tables kept as Parquet folders under one root.
 
-The store holds the intermediate and analytics layers.  Incremental tables
-are partitioned by a period bucket (``part`` = period key // width), so a
-refresh rewrites only the buckets from its mark on.  Replacement is staged:
-the new rows of the affected buckets are first written to a staging folder
-named after the refresh's parameters, then copied over the table by a
-dynamic partition overwrite.  A run stopped at any point and started again
-with the same parameters finds either no complete staging (the table is
-untouched, so it recomputes the same rows) or a complete one (it repeats the
-copy), and ends with the same table.
+The store holds the intermediate and analytics layers.  A whole table is
+written to a new folder and becomes current once it is complete, so a failed
+write leaves the old table as it was.
+
+Incremental tables are partitioned by a period bucket (``part`` = period key
+// width), so a refresh rewrites only the buckets from its mark on.  The new
+rows of these buckets are first written to a staging folder and then copied
+over the table by a dynamic partition overwrite.  A run that stops before its
+staging is complete leaves the table untouched.  One that stops during the
+copy leaves a complete staging behind, whose copy is finished before the
+table's mark is read again.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from shelfcast.session import run_dir
 
 PART = "part"
 
@@ -43,12 +46,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 COMMITTED = "_COMMITTED"
+APPLIED = "_APPLIED"
+CURRENT = "_CURRENT"
 
 
 def mark_committed(spark: SparkSession, path: str) -> None:
     """Leaves a marker once everything under ``path`` is written."""
-    fs, p = _fs(spark, f"{path}/{COMMITTED}")
-    fs.create(p, True).close()
+    write_text(spark, f"{path}/{COMMITTED}", "")
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
@@ -58,28 +62,36 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 SCHEMA = "_SCHEMA.json"
 
 
-def write_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Keeps a table's schema beside its files, so an empty table reads."""
-    fs, p = _fs(spark, f"{path}/{SCHEMA}")
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _fs(spark, path)
     out = fs.create(p, True)
     try:
-        out.write(bytearray(schema.json().encode()))
+        out.write(bytearray(text.encode()))
     finally:
         out.close()
 
 
-def read_schema(spark: SparkSession, path: str) -> T.StructType | None:
-    fs, p = _fs(spark, f"{path}/{SCHEMA}")
+def read_text(spark: SparkSession, path: str) -> str | None:
+    fs, p = _fs(spark, path)
     if not fs.exists(p):
         return None
     stream = fs.open(p)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
             spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-        text = "".join(iter(reader.readLine, None))
+        return "".join(iter(reader.readLine, None))
     finally:
         stream.close()
-    return T.StructType.fromJson(json.loads(text))
+
+
+def write_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Keeps a table's schema beside its files, so an empty table reads."""
+    write_text(spark, f"{path}/{SCHEMA}", schema.json())
+
+
+def read_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    text = read_text(spark, f"{path}/{SCHEMA}")
+    return None if text is None else T.StructType.fromJson(json.loads(text))
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -98,7 +110,7 @@ def remove_own(spark: SparkSession, path: str) -> None:
 class Store:
     """Tables of the built layers under ``root`` (a shared, Hadoop-readable path)."""
 
-    def __init__(self, spark: SparkSession, root: str, width: int = 366):
+    def __init__(self, spark: SparkSession, root: str, width: int = 28):
         self.spark = spark
         self.root = root.rstrip("/")
         self.width = width
@@ -110,19 +122,24 @@ class Store:
         return is_committed(self.spark, self.path(name)) or bool(
             [d for d in list_dirs(self.spark, self.path(name)) if d.startswith(PART + "=")])
 
+    def location(self, name: str) -> str:
+        """Folder of the table's files: its current version, if it has any."""
+        version = read_text(self.spark, f"{self.path(name)}/{CURRENT}")
+        return f"{self.path(name)}/{version}" if version else self.path(name)
+
     def read(self, name: str) -> DataFrame:
-        df = read_parquet(self.spark, self.path(name))
+        df = read_parquet(self.spark, self.location(name))
         return df.drop(PART) if PART in df.columns else df
 
     def overwrite(self, name: str, df: DataFrame) -> None:
-        """Replaces a whole table (no partitions)."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        write_schema(self.spark, self.path(name), df.schema)
+        """Replaces a whole table (no partitions) once ``df`` is written."""
+        version = f"v-{uuid.uuid4().hex[:12]}"
+        path = f"{self.path(name)}/{version}"
+        df.write.parquet(path)
+        write_schema(self.spark, path, df.schema)
+        write_text(self.spark, f"{self.path(name)}/{CURRENT}", version)
         mark_committed(self.spark, self.path(name))
 
-    def append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(name))
-
     # Incremental tables -------------------------------------------------
 
     def _bucket(self, period: str):
@@ -133,6 +150,7 @@ class Store:
 
         Only the highest bucket that holds rows is scanned.
         """
+        self.finish(name)
         parts = sorted((int(d.split("=", 1)[1]) for d in list_dirs(self.spark, self.path(name))
                         if d.startswith(PART + "=")), reverse=True)
         for part in parts:
@@ -142,45 +160,60 @@ class Store:
                 return value
         return None
 
-    def replace_from(self, name: str, rebuilt: DataFrame, period: str, since, token: str) -> None:
+    def replace_from(self, name: str, rebuilt: DataFrame, period: str, since) -> None:
         """Rows with ``period >= since`` are replaced by ``rebuilt`` (which
         holds only such rows); earlier rows stay.  ``since`` None replaces
-        the whole table.  ``token`` names the staging of this refresh."""
-        digest = hashlib.sha1(f"{name}|{period}|{since}|{token}".encode()).hexdigest()[:16]
-        staging = f"{self.root}/_staging/{name}-{digest}"
-        made_here = False
+        the whole table."""
+        self.finish(name)
+        staging = f"{self._stagings(name)}/{'all' if since is None else int(since)}@{uuid.uuid4().hex[:12]}"
         new = rebuilt.withColumn(PART, self._bucket(period))
-        if not is_committed(self.spark, staging):
-            if since is not None and self.exists(name):
-                first_part = int(since) // self.width
-                old = read_parquet(self.spark, self.path(name))
-                kept = old.where((F.col(PART) >= first_part) & (F.col(period) < F.lit(since)))
-                new = kept.select(*new.columns).unionByName(new)
-            new.write.mode("overwrite").partitionBy(PART).parquet(staging)
-            mark_committed(self.spark, staging)
-            made_here = True
-        staged = self.spark.read.schema(new.schema).parquet(staging)
-        affected = {r[0] for r in staged.select(PART).distinct().collect()}
-        if since is None:
-            staged.write.mode("overwrite").partitionBy(PART).parquet(self.path(name))
-        else:
+        if since is not None and self.exists(name):
             first_part = int(since) // self.width
-            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(PART).parquet(self.path(name)))
-            # A bucket from the mark on that the rebuild left empty.
+            old = read_parquet(self.spark, self.path(name))
+            kept = old.where((F.col(PART) >= first_part) & (F.col(period) < F.lit(since)))
+            new = kept.select(*new.columns).unionByName(new)
+        # Few files per bucket, while a large bucket is still split.
+        new.hint("rebalance", PART).write.partitionBy(PART).parquet(staging)
+        write_schema(self.spark, staging, new.schema)
+        mark_committed(self.spark, staging)
+        self._copy(name, staging)
+        remove_own(self.spark, staging)
+
+    def _stagings(self, name: str) -> str:
+        return f"{self.root}/_staging/{name}"
+
+    def finish(self, name: str) -> None:
+        """Repeats the copy of a complete staging that a stopped run left behind."""
+        for folder in list_dirs(self.spark, self._stagings(name)):
+            staging = f"{self._stagings(name)}/{folder}"
+            if is_committed(self.spark, staging) and not path_exists(self.spark, f"{staging}/{APPLIED}"):
+                self._copy(name, staging)
+
+    def _copy(self, name: str, staging: str) -> None:
+        """Puts the staged buckets in place of the table's from the staging's start on."""
+        since = staging.rsplit("/", 1)[1].split("@")[0]
+        staged = read_parquet(self.spark, staging)
+        (staged.hint("rebalance", PART).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static" if since == "all" else "dynamic")
+         .partitionBy(PART).parquet(self.path(name)))
+        if since != "all":
+            # A bucket from the start on that the rebuild left empty.
+            affected = {d for d in list_dirs(self.spark, staging) if d.startswith(PART + "=")}
             for d in list_dirs(self.spark, self.path(name)):
-                if d.startswith(PART + "="):
-                    part = int(d.split("=", 1)[1])
-                    if part >= first_part and part not in affected:
-                        empty = staged.where(F.lit(False)).drop(PART)
-                        empty.write.mode("overwrite").parquet(f"{self.path(name)}/{d}")
-        write_schema(self.spark, self.path(name), new.schema)
+                if (d.startswith(PART + "=") and d not in affected
+                        and int(d.split("=", 1)[1]) >= int(since) // self.width):
+                    staged.where(F.lit(False)).drop(PART).write.mode("overwrite").parquet(f"{self.path(name)}/{d}")
+        write_schema(self.spark, self.path(name), staged.schema)
         mark_committed(self.spark, self.path(name))
-        if made_here:
-            remove_own(self.spark, staging)
-
-    def read_checked(self, name: str) -> DataFrame:
-        try:
-            return self.read(name)
-        except AnalysisException:
-            raise FileNotFoundError(self.path(name)) from None
+        write_text(self.spark, f"{staging}/{APPLIED}", "")
+
+
+def written(df: DataFrame, name: str, **beside: DataFrame) -> DataFrame:
+    """Writes ``df`` as table ``name`` of a new store and returns what was written.
+
+    Further tables, such as rows set aside, go ``beside`` it."""
+    store = Store(df.sparkSession, run_dir(df.sparkSession, name.replace("_", "-")))
+    for other, rows in beside.items():
+        store.overwrite(other, rows)
+    store.overwrite(name, df)
+    return store.read(name)

@@ -3,11 +3,12 @@ restarts, and the closed-form nightly replay against night-by-night runs."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.channels import LINE_COLUMNS, sales_lines
 from shelfcast.plans import customers, incremental as inc, replay, sales
-from shelfcast.sources.store import Store
+from shelfcast.sources.store import Store, list_dirs
 
 from tests.golden import D, LINES, channel_tables, date_dim, stock_table
 
@@ -72,30 +73,52 @@ def test_rerun_changes_nothing_and_late_lines_stay_out(spark, scratch):
     assert after[(1, 10, D + 1)] == 14          # an explicit backfill picks it up
 
 
-def test_restart_after_staging_ends_the_same(spark, scratch):
+class Stopped(Exception):
+    """Stands for a run that dies."""
+
+
+@pytest.mark.parametrize("refreshed_before", [False, True])
+def test_restart_after_a_half_finished_copy_ends_the_same(spark, scratch, refreshed_before):
     t = _tables(spark)
-    a, b = Store(spark, f"{scratch}/a"), Store(spark, f"{scratch}/b")
     c1, c2 = dt.datetime(2001, 7, 5, 6), dt.datetime(2001, 7, 12, 6)
-    for s in (a, b):
-        inc.refresh_daily_sales(s, t, c1)
-    inc.refresh_daily_sales(a, t, c2)
-    # Stop b after its staging was written but before the copy.
-    mark = b.mark(inc.DAILY_SALES, "sold_date_sk")
-    lines = _visible(t, c2).where(F.col("sold_date_sk") >= mark)
-    original = b.replace_from
-    b.replace_from = lambda *args, **kw: None
-    staged = sales.daily_sales(lines, t.date_dim).withColumn("part", F.floor(F.col("sold_date_sk") / 366))
-    old = spark.read.parquet(b.path(inc.DAILY_SALES))
-    kept = old.where((F.col("part") >= mark // 366) & (F.col("sold_date_sk") < mark))
-    import hashlib
-    digest = hashlib.sha1(f"{inc.DAILY_SALES}|sold_date_sk|{mark}|{c2}".encode()).hexdigest()[:16]
-    path = f"{b.root}/_staging/{inc.DAILY_SALES}-{digest}"
-    kept.select(*staged.columns).unionByName(staged).write.mode("overwrite").partitionBy("part").parquet(path)
-    from shelfcast.sources.store import mark_committed
-    mark_committed(spark, path)
-    b.replace_from = original
-    inc.refresh_daily_sales(b, t, c2)
-    assert _rows(a.read(inc.DAILY_SALES)) == _rows(b.read(inc.DAILY_SALES))
+    whole, stopped = Store(spark, f"{scratch}/a", width=3), Store(spark, f"{scratch}/b", width=3)
+    for store in (whole, stopped) if refreshed_before else ():
+        inc.refresh_daily_sales(store, t, c1)
+    inc.refresh_daily_sales(whole, t, c2)
+
+    def copy_last_bucket_and_die(name, staging):
+        part = max(d for d in list_dirs(spark, staging) if d.startswith("part="))
+        spark.read.parquet(f"{staging}/{part}").write.mode("overwrite").parquet(f"{stopped.path(name)}/{part}")
+        raise Stopped
+
+    stopped._copy = copy_last_bucket_and_die
+    with pytest.raises(Stopped):
+        inc.refresh_daily_sales(stopped, t, c2)
+    del stopped._copy
+    inc.refresh_daily_sales(stopped, t, c2)
+    assert _rows(whole.read(inc.DAILY_SALES)) == _rows(stopped.read(inc.DAILY_SALES))
+
+
+def test_refresh_leaves_files_of_earlier_buckets_alone(spark, scratch):
+    t = _tables(spark)
+    store = Store(spark, scratch, width=3)
+    inc.refresh_daily_sales(store, t, dt.datetime(2001, 7, 12, 6))
+
+    def files():
+        return {r[0] for r in spark.read.parquet(store.path(inc.DAILY_SALES)).select("_metadata.file_path").distinct().collect()}
+
+    first, mark = files(), store.mark(inc.DAILY_SALES, "sold_date_sk")
+    inc.refresh_daily_sales(store, t, dt.datetime(2001, 7, 12, 6))
+    same = {f for f in first if f"part={mark // 3}/" not in f}
+    assert same and same <= files()
+
+
+def test_failed_overwrite_keeps_the_old_table(spark, scratch):
+    store = Store(spark, scratch)
+    store.overwrite("t", spark.range(3))
+    with pytest.raises(Exception):
+        store.overwrite("t", spark.range(3).select(F.raise_error(F.lit("made up for the test")).cast("bigint").alias("id")))
+    assert store.read("t").count() == 3
 
 
 def test_replay_matches_night_by_night_refresh(spark, scratch):
