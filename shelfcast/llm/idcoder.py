@@ -19,8 +19,8 @@ import zlib
 
 import numpy as np
 
-BLOCK = 4096
-SLOTS1, SLOTS2 = 1024, 4096
+BLOCK = 1024
+SLOTS1, SLOTS2 = 512, 1024
 RATE = 5
 ONE = 1 << 16
 LEAST = 64

@@ -44,8 +44,12 @@ class WordEncoder:
         if self.tokenizer.get_vocab_size() > idcoder.ONE:
             raise ValueError("the file format holds ids of 16 bits")
         self.known: dict[str, bytes] = {"": b""}
-        self.stems: dict[str, bytes] = {"": b""}
+        #: The words known before; those that turn up again are taken over.
+        self.older: dict[str, bytes] = {}
         self.mark = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
+        #: Whether an id ends a word; all false for tokenizers without word ends.
+        self.ends = np.zeros(idcoder.ONE, bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint16)
@@ -59,30 +63,54 @@ class WordEncoder:
 
     def learn(self, words: list[str]) -> None:
         """Adds words to the known ones, encoding each new stem once."""
-        if len(self.stems) > KNOWN_WORDS:
-            self.stems = {"": b""}
-        parts = [self._split(word) for word in words]
-        new = list({part for pair in parts for part in pair if part not in self.stems})
-        alone = [w for w in new if self.MARK in w] if len(self.mark) == 1 else new
-        for word in alone:
-            self.stems[word] = self._ids(word).tobytes()
-        joined = [w for w in new if self.MARK not in w] if len(self.mark) == 1 else []
-        for at in range(0, len(joined), 20_000):
-            some = joined[at:at + 20_000]
-            ids = self._ids(f" {self.MARK} ".join(some))
-            start = 0
-            for word, end in zip(some, [*np.flatnonzero(ids == self.mark[0]), len(ids)], strict=True):
-                self.stems[word] = ids[start:end].tobytes()
-                start = end + 1
-        for word, (stem, signs) in zip(words, parts):
-            self.known[word] = self.stems[stem] + self.stems[signs]
+        made, new, known = [], set(), self.known
+        for word in words:
+            if word.isalpha():
+                stem, signs = word.lower() if word.isascii() else word, ""
+            else:
+                stem, signs = self._split(word)
+                if signs not in known:
+                    new.add(signs)
+            if stem not in known:
+                new.add(stem)
+            if signs or stem != word:
+                made.append((word, stem, signs))
+        self._learn_stems([stem for stem in new if stem.isalpha()], self._between_ends)
+        self._learn_stems([stem for stem in new if not stem.isalpha()], self._between_marks)
+        for word, stem, signs in made:
+            known[word] = known[stem] + known[signs]
+
+    def _learn_stems(self, stems: list[str], encode) -> None:
+        for at in range(0, len(stems), 20_000):
+            some = stems[at:at + 20_000]
+            self.known.update(zip(some, encode(some), strict=True))
+
+    def _between_ends(self, stems: list[str]) -> list[bytes]:
+        """Encodes stems of letters together: each ends with the one id that ends a word."""
+        ids = self._ids(" ".join(stems))
+        ends = (np.flatnonzero(self.ends[ids]) * 2 + 2).tolist()
+        if len(ends) != len(stems):
+            return self._between_marks(stems)
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _between_marks(self, stems: list[str]) -> list[bytes]:
+        """Encodes stems together with a mark between them, or one by one where that can't be told apart."""
+        if len(self.mark) != 1 or any(self.MARK in stem for stem in stems):
+            return [self._ids(stem).tobytes() for stem in stems]
+        ids = self._ids(f" {self.MARK} ".join(stems))
+        raw, marks = ids.tobytes(), (np.flatnonzero(ids == self.mark[0]) * 2).tolist()
+        return [raw[a:b] for a, b in zip([0, *(m + 2 for m in marks)], [*marks, len(raw)], strict=True)]
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text as 16-bit little-endian bytes."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {"": b""}
-        self.learn(list(set().union(*split).difference(self.known)))
+        if len(self.known) > KNOWN_WORDS // 2:
+            self.known, self.older = {"": b""}, self.known
+        missing = set().union(*split).difference(self.known)
+        again = missing.intersection(self.older)
+        self.known.update((word, self.older[word]) for word in again)
+        self.learn(list(missing - again))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
