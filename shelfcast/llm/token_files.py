@@ -50,6 +50,9 @@ class WordEncoder:
         #: Whether an id ends a word; all false for tokenizers without word ends.
         self.ends = np.zeros(idcoder.ONE, bool)
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        normalizer = self.tokenizer.normalizer
+        #: Whether case makes no difference to the ids.
+        self.caseless = normalizer is not None and normalizer.normalize_str("AÀ") == "aà"
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint16)
@@ -59,21 +62,34 @@ class WordEncoder:
         stem = word.rstrip(self.SIGNS)
         if not stem or not stem[-1].isalnum() or "<|" in word:
             return word, ""
-        return stem.lower() if stem.isascii() else stem, word[len(stem):]
+        return stem, word[len(stem):]
+
+    def _lowered(self, text: str) -> str:
+        """The text in lower case where that leaves its ids alone and spares learning words in two cases.
+
+        Letters beyond Latin-1 may join with marks or change with their place, and special tokens keep their case.
+        """
+        if not self.caseless or "<|" in text:
+            return text
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return text
+        return text.lower()
 
     def learn(self, words: list[str]) -> None:
         """Adds words to the known ones, encoding each new stem once."""
         made, new, known = [], set(), self.known
         for word in words:
             if word.isalpha():
-                stem, signs = word.lower() if word.isascii() else word, ""
-            else:
-                stem, signs = self._split(word)
-                if signs not in known:
-                    new.add(signs)
+                new.add(word)
+                continue
+            stem, signs = self._split(word)
             if stem not in known:
                 new.add(stem)
-            if signs or stem != word:
+            if signs:
+                if signs not in known:
+                    new.add(signs)
                 made.append((word, stem, signs))
         self._learn_stems([stem for stem in new if stem.isalpha()], self._between_ends)
         self._learn_stems([stem for stem in new if not stem.isalpha()], self._between_marks)
@@ -104,7 +120,7 @@ class WordEncoder:
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text as 16-bit little-endian bytes."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        split = [self._lowered(text).replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > KNOWN_WORDS // 2:
             self.known, self.older = {"": b""}, self.known
         missing = set().union(*split).difference(self.known)
