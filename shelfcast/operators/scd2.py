@@ -106,6 +106,37 @@ def apply_extract(history: DataFrame, extract: DataFrame, key: str,
     return closed.select(key, *tracked, "start_date", "end_date").unionByName(stepped)
 
 
+def build_history_compat(feed: DataFrame, key: str, strict: Sequence[str], defaulted: Sequence[str],
+                         period: str = "extract_date") -> DataFrame:
+    """All versions by the legacy rules, to compare with legacy extracts.
+
+    A NULL in a ``strict`` column neither equals nor differs from anything; in
+    a ``defaulted`` column it counts as 0.  An extract row opens a version
+    unless an earlier extract held an equal one, so a row with a NULL strict
+    column opens one each time.  A version, even a closed one, gets its end
+    date anew from every extract since its start with a row that differs.
+
+    The last differing row is found without pairing rows: for each column it
+    is the latest one, or where that has the version's own value, the latest
+    with another value.  One shuffle on the key serves all windows.
+    """
+    by_key = Window.partitionBy(key)
+    values = {c: F.col(c) for c in strict} | {c: F.coalesce(c, F.lit(0)) for c in defaulted}
+    rows = feed.select(key, period, *strict, *defaulted, *[v.alias("_v_" + c) for c, v in values.items()])
+    rows = rows.select("*", F.min(period).over(Window.partitionBy(key, *["_v_" + c for c in values])).alias("_first"),
+                       *[F.max(F.when(F.col("_v_" + c).isNotNull(), F.struct(period, F.col("_v_" + c).alias("v"))))
+                         .over(by_key).alias("_last_" + c) for c in values])
+    rows = rows.select("*", *[F.max(F.when(F.col("_v_" + c) != F.col(f"_last_{c}.v"), F.col(period)))
+                              .over(by_key).alias("_other_" + c) for c in values])
+    ends = [F.when(F.col("_v_" + c) != F.col(f"_last_{c}.v"), F.col(f"_last_{c}.{period}"))
+            .when(F.col("_v_" + c).isNotNull(), F.col("_other_" + c)) for c in values]
+    unequal = F.greatest(*[F.col(c).isNull() for c in [key, *strict]])
+    end = F.greatest(*ends)
+    return rows.where(unequal | (F.col(period) == F.col("_first"))).select(
+        key, *strict, *defaulted, F.col(period).cast("timestamp_ntz").alias("start_date"),
+        F.when(F.col(key).isNotNull() & (end >= F.col(period)), end).cast("timestamp_ntz").alias("end_date"))
+
+
 def change_summary(feed: DataFrame, history: DataFrame, key: str, tracked: Sequence[str],
                    period: str = "extract_date") -> DataFrame:
     """Per extract: rows, and keys that were new, changed, unchanged, in

@@ -28,6 +28,9 @@ CUSTOMER_COLUMNS = [
     "c_birth_year", "c_birth_country", "c_login", "c_email_address", "c_last_review_date_sk",
 ]
 TRACKED = CUSTOMER_COLUMNS[1:]
+# Columns in which the legacy history can't compare a NULL; in the others it counts as 0.
+LEGACY_STRICT = ["c_customer_id", "c_salutation", "c_first_name", "c_last_name", "c_preferred_cust_flag",
+                 "c_birth_country", "c_login", "c_email_address", "c_current_addr_sk"]
 HISTORY_COLUMNS = CUSTOMER_COLUMNS + ["start_date", "end_date"]
 
 # Lookup columns copied into the dimension, as (source, dimension name).
@@ -70,6 +73,12 @@ def customer_history(feed: DataFrame) -> DataFrame:
     return scd2.build_history(feed, KEY, TRACKED).select(*HISTORY_COLUMNS)
 
 
+def customer_history_compat(feed: DataFrame) -> DataFrame:
+    """All customer versions by the legacy matching and closing rules."""
+    defaulted = [c for c in TRACKED if c not in LEGACY_STRICT]
+    return scd2.build_history_compat(feed, KEY, LEGACY_STRICT, defaulted).select(*HISTORY_COLUMNS)
+
+
 def widen(versions: DataFrame, address: DataFrame, demographics: DataFrame,
           household: DataFrame, income_band: DataFrame) -> DataFrame:
     """Versions left-joined to their lookups; a NULL or missing key gives
@@ -174,6 +183,10 @@ def build_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return stored_history(Tables(spark, folder).customer_feed)
 
 
+def build_customer_history_compat(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_history_compat(Tables(spark, folder).customer_feed)
+
+
 def build_customer_dim_current(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return written(customer_dim_current(customer_history(t.customer_feed), t), "customer_dim")

@@ -135,3 +135,56 @@ def test_change_summary_counts_add_up(spark, odd):
     for r in summary.collect():
         assert r["new_keys"] + r["changed_keys"] + r["unchanged_keys"] + r["conflict_keys"] \
             == distinct[r["extract_date"]]
+
+
+def legacy_history(rows):
+    """Applies the legacy open and close steps to every extract in turn."""
+    strict = dimensions.LEGACY_STRICT
+
+    def pairs(a, b):
+        for c, x, y in zip(TRACKED, a, b):
+            yield (x, y) if c in strict else (x or 0, y or 0)
+
+    def equal(a, b):
+        return all(x is not None and x == y for x, y in pairs(a, b))
+
+    def differ(a, b):
+        return any(x is not None and y is not None and x != y for x, y in pairs(a, b))
+
+    extracts, stored = {}, {}
+    for r in rows:
+        extracts.setdefault(r["extract_date"], []).append(
+            (r[KEY], tuple(None if pd.isna(r[c]) else r[c] for c in TRACKED)))
+    for t in sorted(extracts):
+        before = {key: list(versions) for key, versions in stored.items()}
+        for key, row in extracts[t]:
+            if not any(equal(v[0], row) for v in before.get(key, [])):
+                stored.setdefault(key, []).append([row, t, None])
+        for key, row in extracts[t]:
+            for v in stored[key]:
+                if differ(v[0], row):
+                    v[2] = t
+    return sorted(((key, s, e, row) for key, versions in stored.items() for row, s, e in versions), key=repr)
+
+
+def test_legacy_history_matches_sequential_replay(spark, sf0001, odd):
+    for folder in (sf0001, odd):
+        feed = spark.read.parquet(f"{folder}/customer_feed.parquet").where(F.col(KEY).isNotNull())
+        expected = legacy_history(feed.toPandas().astype(object).to_dict("records"))
+        got = [(r[KEY], r["start_date"].date(), r["end_date"] and r["end_date"].date(),
+                tuple(r[c] for c in TRACKED)) for r in dimensions.customer_history_compat(feed).collect()]
+        assert sorted(got, key=repr) == expected
+
+
+def _legacy_steps(spark, values):
+    """(value, start, end) of one customer whose only changing column takes ``values`` day by day."""
+    rows = [(1, dt.date(2024, 1, 1 + i), v, 5) for i, v in enumerate(values)]
+    feed = spark.createDataFrame(rows, "k bigint, extract_date date, name string, n bigint")
+    out = scd2.build_history_compat(feed, "k", ["name"], ["n"]).collect()
+    return sorted(((r.name, r.start_date.day, r.end_date and r.end_date.day) for r in out), key=repr)
+
+
+def test_legacy_history_by_hand(spark):
+    assert _legacy_steps(spark, ["A", "B", "A"]) == [("A", 1, 2), ("B", 2, 3)]
+    assert _legacy_steps(spark, ["A", None, None]) == [("A", 1, None), (None, 2, None), (None, 3, None)]
+    assert _legacy_steps(spark, ["A", "A"]) == [("A", 1, None)]
