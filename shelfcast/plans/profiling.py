@@ -70,9 +70,11 @@ def relationship_samples(t: Tables, n: int = 5) -> DataFrame:
     dimension."""
     out = None
     for table, col, dim, key in relationship_edges():
-        fk = t[table].select(F.col(col).alias("key_value")).where(F.col("key_value").isNotNull())
-        hit = join_dim(fk, _dim_keys(t, dim, key), F.col("key_value") == F.col("_dk"), "left_semi")
-        part = hit.limit(n).select(F.lit(f"{table}.{col}").alias("edge"), "key_value")
+        fk = (t[table].where(F.col(col).isNotNull()).groupBy(F.col(col).alias("key_value"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+        hit = join_dim(fk, _dim_keys(t, dim, key), F.col("key_value") == F.col("_dk"), "left_semi").limit(n)
+        rows = F.array_repeat("key_value", F.least("_n", F.lit(n)).cast("int"))
+        part = hit.select(F.lit(f"{table}.{col}").alias("edge"), F.explode(rows).alias("key_value")).limit(n)
         out = part if out is None else out.unionByName(part)
     return out
 

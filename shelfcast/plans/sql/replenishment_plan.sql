@@ -13,9 +13,10 @@ WITH lines AS (
     SELECT d.d_date_sk, s.d_date_sk AS week_sk
     FROM date_dim d JOIN date_dim s ON s.yr_num = d.yr_num AND s.wk_num = d.wk_num AND s.day_of_wk_num = 0
 ), latest AS (
-    SELECT MAX(d_date_sk) AS w FROM date_dim
-    WHERE day_of_wk_num = 0
-      AND d_date_sk + 6 <= (SELECT MAX(sold_date_sk) FROM lines JOIN date_dim ON sold_date_sk = d_date_sk)
+    SELECT MAX(week_sk) AS w FROM (
+        SELECT week_sk FROM lines JOIN weeks ON sold_date_sk = d_date_sk
+        GROUP BY warehouse_sk, item_sk, week_sk HAVING SUM(quantity) > 0)
+    WHERE week_sk + 6 <= (SELECT MAX(sold_date_sk) FROM lines JOIN date_dim ON sold_date_sk = d_date_sk)
 ), sold AS (
     SELECT warehouse_sk, item_sk, week_sk, SUM(quantity) AS q
     FROM lines JOIN weeks ON sold_date_sk = d_date_sk

@@ -71,26 +71,17 @@ def load_summary(parsed: DataFrame) -> DataFrame:
 
 
 def read_stock_files(spark: SparkSession, path: str) -> DataFrame:
-    """Stock files under ``path`` as (file_name, line_no, line) rows.
+    """Lines of all stock files under ``path`` as (file_name, line_no from 1, line).
 
-    Each file is read whole, so its lines keep their 1-based numbers; stock
-    files are one count per item and warehouse and stay far below a task's
-    memory.
+    Large files are read in blocks; a line's number is its place by block and
+    by order within the block.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_name"), F.col("value")))
-    lines = files.select("file_name", F.posexplode(F.split(F.col("value"), "\n", -1)))
-    lines = lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                         F.col("col").alias("line"))
-    # A final line break does not start another line.
-    last = F.max("line_no").over(Window.partitionBy("file_name"))
-    return (lines.withColumn("_last", last)
-            .where(~((F.col("line_no") == F.col("_last")) & (F.col("line") == "")))
-            .drop("_last"))
-
-
-def build_load_inventory_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return loaded_rows(parse_lines(Tables(spark, folder).inventory_lines))
+    lines = (spark.read.option("recursiveFileLookup", True).text(path, lineSep="\n")
+             .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_place")))
+    number = F.row_number().over(Window.partitionBy("file_name").orderBy("_block", "_place"))
+    return lines.select("file_name", number.cast("bigint").alias("line_no"), "line")
 
 
 def build_inventory_rejects(spark: SparkSession, folder: str) -> DataFrame:

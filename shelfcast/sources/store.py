@@ -48,6 +48,7 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 COMMITTED = "_COMMITTED"
 APPLIED = "_APPLIED"
 CURRENT = "_CURRENT"
+DESCRIPTION = "_DESCRIPTION.json"
 
 
 def mark_committed(spark: SparkSession, path: str) -> None:
@@ -140,6 +141,19 @@ class Store:
         write_text(self.spark, f"{self.path(name)}/{CURRENT}", version)
         mark_committed(self.spark, self.path(name))
 
+    def create(self, name: str, schema: T.StructType) -> None:
+        """Makes an empty table of this schema unless the table exists."""
+        if not self.exists(name):
+            self.overwrite(name, self.spark.createDataFrame([], schema))
+
+    def describe(self, name: str, text: str, **columns: str) -> None:
+        """Keeps a description of the table and of some of its columns beside it."""
+        write_text(self.spark, f"{self.path(name)}/{DESCRIPTION}", json.dumps({"table": text, "columns": columns}))
+
+    def description(self, name: str) -> dict | None:
+        text = read_text(self.spark, f"{self.path(name)}/{DESCRIPTION}")
+        return None if text is None else json.loads(text)
+
     # Incremental tables -------------------------------------------------
 
     def _bucket(self, period: str):
