@@ -20,7 +20,7 @@ import zlib
 import numpy as np
 
 BLOCK = 1024
-SLOTS1, SLOTS2 = 512, 1024
+SLOTS1, SLOTS2 = 256, 512
 RATE = 5
 ONE = 1 << 16
 LEAST = 64
@@ -53,13 +53,13 @@ class _Mixer:
         self.at2 = self.base2[:lanes] + ((last * 2477 + self.before[:lanes] * 773) & (SLOTS2 - 1))
         self.mix = self.base4[:lanes] + self.right[:lanes]
         share2 = self.weight2[self.mix]
-        share1 = ((ONE - share2) * self.weight1[self.mix]) >> 16
-        self.share2 = share2
+        self.share2, self.part1 = share2, self.weight1[self.mix]
+        share1 = ((ONE - share2) * self.part1) >> 16
         return self.after2[self.at2], self.after1[self.at1], share2, share1
 
     def learn(self, lanes: int, ids: np.ndarray, by2: np.ndarray, by1: np.ndarray) -> None:
         self.weight2[self.mix] += (np.where(by2, ONE - LEAST * 2, LEAST * 2) - self.share2) >> RATE
-        old = self.weight1[self.mix]
+        old = self.part1
         self.weight1[self.mix] = np.where(by2, old, old + ((np.where(by1, ONE - LEAST * 2, LEAST * 2) - old) >> RATE))
         self.after2[self.at2] = ids
         self.after1[self.at1] = ids
