@@ -161,9 +161,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """doc_id and spans: an array of (kind, start, end, plain) in order of start.
 
     Offsets count code points of the whole text.  ``plain`` is false for an
-    identifier in disguise; one that touches a plain one is left out.  Null
-    and empty texts have no spans; other columns are ignored; an empty table
-    gives no rows.
+    identifier in disguise; one that lies within a plain one of its kind is
+    left out.  Null and empty texts have no spans; other columns are ignored;
+    an empty table gives no rows.
     """
 
     @F.pandas_udf("array<struct<kind:string,start:int,end:int,plain:boolean>>")
@@ -172,7 +172,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         for text in texts:
             plain = plain_spans(text or "")
             hidden = [s for s in disguised_spans(text or "")
-                      if not any(s[1] < end and start < s[2] for _, start, end in plain)]
+                      if not any(s[0] == kind and start <= s[1] and s[2] <= end for kind, start, end in plain)]
             known = set(plain)
             out.append([{"kind": s[0], "start": s[1], "end": s[2], "plain": s in known}
                         for s in in_order(plain + hidden)])
