@@ -50,6 +50,7 @@ BARE_AT = re.compile(rf"(?<=[A-Za-z0-9])\s+{AT_WORD}\s+(?=[A-Za-z0-9-]+(?:\s+{DO
 BARE_DOT = re.compile(rf"(?<=[A-Za-z0-9])\s+{DOT_WORD}\s+(?=[A-Za-z0-9])", re.I)
 SPELLED = re.compile(rf"\b{DIGIT_WORD}(?:[\s-]+{DIGIT_WORD})+\b", re.I)
 BETWEEN_DIGITS = re.compile(r"[\s-]+")
+WORD = re.compile(r"\w+")
 SPELLED_DOT = re.compile(rf"\b{DOT_WORD}\b", re.I)
 BRACKETED = re.compile(rf"[\[({{<]\s*(?:\.|@|{AT_WORD})\s*[\])}}>]", re.I)
 
@@ -128,8 +129,13 @@ def _plain_letter(c: str) -> str:
     return c.translate(LOOK_ALIKES) if digit is None else str(digit)
 
 
+def _lower(text: str) -> str:
+    """Lower case, with the odd letters that a pattern takes for s and i when it ignores case."""
+    return text.replace("ſ", "s").replace("ı", "i").replace("İ", "i").lower()
+
+
 def _digits(words: str) -> str:
-    return "".join(DIGIT_WORDS[w.lower()] for w in BETWEEN_DIGITS.split(words))
+    return "".join(DIGIT_WORDS[_lower(w)] for w in BETWEEN_DIGITS.split(words))
 
 
 def _is_disguised(text: str) -> bool:
@@ -141,8 +147,7 @@ def _is_disguised(text: str) -> bool:
         return True
     if any(sign in low for sign in "([{<") and BRACKETED.search(low):
         return True
-    spelled = ["1" if word in DIGIT_WORDS else "0" for word in low.replace("-", " ").replace("+", " ").split()]
-    return "111" in "".join(spelled)
+    return "11" in "".join(["1" if word in DIGIT_WORDS else "0" for word in WORD.findall(_lower(text))])
 
 
 def disguised_spans(text: str) -> list[tuple[str, int, int]]:
