@@ -39,6 +39,8 @@ MARK_COLUMNS = {
     DAILY_CUSTOMERS: "purchase_date_sk", WEEKLY_COUNTS: "purchase_wk_sk",
 }
 
+DAY = 86400
+
 LINE_COLUMNS = ["warehouse_sk", "item_sk", "sold_date_sk", "quantity", "sales_price",
                 "net_profit", "bill_customer_sk", "loaded_at"]
 
@@ -49,6 +51,11 @@ def visible_lines(t: Tables, cutoff) -> DataFrame:
     return lines.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp"))
 
 
+def day_keys(date_dim: DataFrame) -> DataFrame:
+    """The days that can be a mark; sold dates outside the calendar never are."""
+    return date_dim.select(F.col("d_date_sk").alias("_day"))
+
+
 def first_day_of_weeks_from(date_dim: DataFrame, week_sk):
     """Smallest day key whose week key is at least ``week_sk``."""
     return (calendar.day_weeks(date_dim).where(F.col("week_sk") >= F.lit(week_sk))
@@ -63,12 +70,12 @@ def refresh_daily_sales(store: Store, t: Tables, cutoff, since=None, lines=None)
     """Rebuilds daily sales from the table's newest day (or from ``since``).
 
     ``lines`` replaces the raw channels as the source (for landed lines)."""
-    mark = store.mark(DAILY_SALES, "sold_date_sk") if since is None else since
+    mark = store.mark(DAILY_SALES, "sold_date_sk", day_keys(t.date_dim)) if since is None else since
     lines = _lines(t, cutoff, lines)
     if mark is not None:
         lines = lines.where(F.col("sold_date_sk") >= F.lit(mark))
-    store.replace_from(DAILY_SALES, sales.daily_sales(lines, t.date_dim), "sold_date_sk",
-                       mark)
+    store.replace_from(DAILY_SALES, sales.daily_sales(lines, t.date_dim), "sold_date_sk", mark,
+                       sales.DAILY_ORDER)
     return mark
 
 
@@ -91,7 +98,7 @@ def refresh_weekly_sales_inventory(store: Store, t: Tables, cutoff, since=None,
 
 
 def refresh_daily_customers(store: Store, t: Tables, cutoff, since=None, lines=None):
-    mark = store.mark(DAILY_CUSTOMERS, "purchase_date_sk") if since is None else since
+    mark = store.mark(DAILY_CUSTOMERS, "purchase_date_sk", day_keys(t.date_dim)) if since is None else since
     lines = _lines(t, cutoff, lines)
     if mark is not None:
         lines = lines.where(F.col("sold_date_sk") >= F.lit(mark))
@@ -229,14 +236,15 @@ def full_build_marks(t: Tables) -> DataFrame:
 # Parameters and entry points ---------------------------------------------
 
 def default_cutoffs(t: Tables):
-    """Default refresh cut-offs: ``c1`` is 06:00 UTC on the day halfway
-    through the loading span, ``c2`` a moment after the last line landed."""
+    """Default refresh cut-offs: ``c1`` is 06:00 UTC on the day midway between
+    the first and the last landing day (rounded down), ``c2`` a moment after
+    the last line landed."""
     lines = sales_lines(channel_frames(t), ["loaded_at"])
-    lo, hi = lines.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    mid = lo + (hi - lo) / 2
-    c1 = dt.datetime.combine(mid.date(), dt.time(6, 0), tzinfo=dt.timezone.utc)
-    c2 = hi + dt.timedelta(seconds=1)
-    return c1, c2
+    lo, hi = lines.agg(F.unix_seconds(F.min("loaded_at")), F.unix_seconds(F.max("loaded_at"))).first()
+    if lo is None:
+        lo = hi = 0
+    middle = (lo // DAY + hi // DAY) // 2
+    return tuple(dt.datetime.fromtimestamp(s, dt.timezone.utc) for s in (middle * DAY + 6 * 3600, hi + 1))
 
 
 def _two_step(spark, folder, label, refresh, c1=None, c2=None):

@@ -9,7 +9,8 @@ Replaying the runs one by one would cost a job per night.  Instead:
 * a line is first seen by the first run after it landed;
 * the newest day loaded after run ``j`` is the newest eligible sold day of
   the lines seen by run ``j`` (that line was never below the mark), so the
-  starting mark of run ``j`` is a running maximum over the runs before it;
+  starting mark of run ``j`` is a running maximum over the runs before it,
+  taken over days that the calendar holds;
 * marks only rise, so day ``d`` was last rebuilt by the last run whose
   starting mark is at most ``d``, and keeps the lines landed before it.
 
@@ -40,11 +41,15 @@ def first_run_day(loaded_at: Column) -> Column:
     return (F.floor((F.unix_seconds(loaded_at) - RUN_SECOND) / DAY) + 1).cast("bigint")
 
 
-def run_marks(lines: DataFrame) -> DataFrame:
+def run_marks(lines: DataFrame, date_dim: DataFrame) -> DataFrame:
     """One row per run day: ``mark``, the run's starting mark (NULL while the
-    table is empty)."""
+    table holds no day of the calendar)."""
     e = lines.where(eligible()).withColumn("_run", first_run_day(F.col("loaded_at")))
-    per_run = e.groupBy("_run").agg(F.max("sold_date_sk").alias("_newest"))
+    days = date_dim.select(F.col("d_date_sk").alias("_day"))
+    # Newest days are few (one per run and sold day at most) before the calendar is asked.
+    per_run = (e.groupBy("_run", "sold_date_sk").count()
+               .join(small(days), F.col("sold_date_sk") == F.col("_day"), "left_semi")
+               .groupBy("_run").agg(F.max("sold_date_sk").alias("_newest")))
     span = lines.agg(F.min(F.floor(F.unix_seconds("loaded_at") / DAY)).alias("_lo"),
                      (F.max(F.floor(F.unix_seconds("loaded_at") / DAY)) + 1).alias("_hi"))
     runs = span.select(F.explode(F.sequence(F.col("_lo").cast("bigint"),
@@ -74,16 +79,16 @@ def day_cutoffs(lines: DataFrame, marks: DataFrame) -> DataFrame:
 
 def daily_sales_replay(lines: DataFrame, date_dim: DataFrame) -> DataFrame:
     """The daily sales table after one incremental refresh per night."""
-    cut = day_cutoffs(lines, run_marks(lines))
+    cut = day_cutoffs(lines, run_marks(lines, date_dim))
     kept = (lines.where(eligible())
             .join(small(cut), F.col("sold_date_sk") == F.col("_day"), "inner")
             .where(F.unix_seconds("loaded_at") < F.col("_cutoff")))
     return sales.daily_sales(kept, date_dim)
 
 
-def late_arrivals(lines: DataFrame) -> DataFrame:
+def late_arrivals(lines: DataFrame, date_dim: DataFrame) -> DataFrame:
     """Eligible lines dated before the mark of the run that first saw them."""
-    marks = run_marks(lines)
+    marks = run_marks(lines, date_dim)
     e = lines.where(eligible()).withColumn("_run", first_run_day(F.col("loaded_at")))
     j = e.join(small(marks), F.col("_run") == F.col("run_day"), "inner")
     landed_day = F.floor(F.unix_seconds("loaded_at") / DAY) + JULIAN_EPOCH
@@ -103,4 +108,5 @@ def build_daily_sales_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    return late_arrivals(_lines(Tables(spark, folder)))
+    t = Tables(spark, folder)
+    return late_arrivals(_lines(t), t.date_dim)

@@ -29,6 +29,9 @@ WEEK_KEYS = ["warehouse_sk", "item_sk", "week_sk"]
 DAILY_COLUMNS = ["warehouse_sk", "item_sk", "sold_date_sk", "sold_wk_num", "sold_yr_num",
                  "daily_qty", "daily_sales_amt", "daily_net_profit"]
 
+# Stored daily sales are sorted by these, so one item's days are read alone.
+DAILY_ORDER = ("item_sk", "warehouse_sk", "sold_date_sk")
+
 WEEKLY_COLUMNS = ["warehouse_sk", "item_sk", "sold_wk_sk", "sold_wk_num", "sold_yr_num",
                   "sum_qty_wk", "sum_amt_wk", "sum_profit_wk", "avg_qty_dy", "inv_qty_wk",
                   "wks_sply", "low_stock_flg_wk"]
@@ -153,7 +156,7 @@ def lines_of(t: Tables, columns=None) -> DataFrame:
 
 def build_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return written(daily_sales(lines_of(t), t.date_dim), "daily_aggregated_sales")
+    return written(daily_sales(lines_of(t), t.date_dim), "daily_aggregated_sales", DAILY_ORDER)
 
 
 def build_weekly_sales_inventory(spark: SparkSession, folder: str) -> DataFrame:

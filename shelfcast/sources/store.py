@@ -1,27 +1,30 @@
 """Built tables kept as Parquet folders under one root.
 
-The store holds the intermediate and analytics layers.  A whole table is
-written to a new folder and becomes current once it is complete, so a failed
-write leaves the old table as it was.
-
-Incremental tables are partitioned by a period bucket (``part`` = period key
-// width), so a refresh rewrites only the buckets from its mark on.  The new
-rows of these buckets are first written to a staging folder and then copied
-over the table by a dynamic partition overwrite.  A run that stops before its
-staging is complete leaves the table untouched.  One that stops during the
-copy leaves a complete staging behind, whose copy is finished before the
-table's mark is read again.
+The store holds the intermediate and analytics layers.  Rows are always
+written to a new folder, and a small pointer file then names the folders that
+make up the table.  The pointer is replaced in one step, so a run that stops
+earlier leaves the table as it was, and starting it again ends the same.
+
+Incremental tables are cut into period buckets (period key // width) with a
+pointer per bucket.  A refresh writes the buckets from its mark on, each row
+once, and the pointers of earlier buckets stay.
+
+A table can be laid out by ``order`` columns: its rows are dealt over the
+files by ranges of these columns and sorted within each file.  A filter on
+them then skips most files and row groups by their statistics.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfcast.operators.joins import small
 from shelfcast.session import run_dir
 
 PART = "part"
@@ -46,8 +49,8 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 COMMITTED = "_COMMITTED"
-APPLIED = "_APPLIED"
 CURRENT = "_CURRENT"
+BUCKETS = "_BUCKETS.json"
 DESCRIPTION = "_DESCRIPTION.json"
 
 
@@ -64,12 +67,19 @@ SCHEMA = "_SCHEMA.json"
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
+    """Writes a small file in one step: readers see the old text or the new."""
+    new = f"{path}.{uuid.uuid4().hex[:12]}"
+    fs, p = _fs(spark, new)
     out = fs.create(p, True)
     try:
         out.write(bytearray(text.encode()))
     finally:
         out.close()
+    jvm = spark.sparkContext._jvm
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(p, jvm.org.apache.hadoop.fs.Path(path), overwrite)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -101,11 +111,9 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Removes a folder this run created itself (staging only)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+def ordered(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt by ranges of ``keys`` and sorted by them in each partition."""
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 class Store:
@@ -120,23 +128,22 @@ class Store:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return is_committed(self.spark, self.path(name)) or bool(
-            [d for d in list_dirs(self.spark, self.path(name)) if d.startswith(PART + "=")])
+        return is_committed(self.spark, self.path(name))
 
     def location(self, name: str) -> str:
-        """Folder of the table's files: its current version, if it has any."""
+        """Folder of a whole table's files: its current version."""
         version = read_text(self.spark, f"{self.path(name)}/{CURRENT}")
-        return f"{self.path(name)}/{version}" if version else self.path(name)
+        return f"{self.path(name)}/{version}"
 
     def read(self, name: str) -> DataFrame:
-        df = read_parquet(self.spark, self.location(name))
-        return df.drop(PART) if PART in df.columns else df
+        buckets = self.buckets(name)
+        return read_parquet(self.spark, self.location(name)) if buckets is None else self._read(name, buckets)
 
-    def overwrite(self, name: str, df: DataFrame) -> None:
-        """Replaces a whole table (no partitions) once ``df`` is written."""
+    def overwrite(self, name: str, df: DataFrame, order: Sequence[str] = ()) -> None:
+        """Replaces a whole table once ``df`` is written, laid out by ``order``."""
         version = f"v-{uuid.uuid4().hex[:12]}"
         path = f"{self.path(name)}/{version}"
-        df.write.parquet(path)
+        (ordered(df, *order) if order else df).write.parquet(path)
         write_schema(self.spark, path, df.schema)
         write_text(self.spark, f"{self.path(name)}/{CURRENT}", version)
         mark_committed(self.spark, self.path(name))
@@ -156,78 +163,90 @@ class Store:
 
     # Incremental tables -------------------------------------------------
 
-    def _bucket(self, period: str):
-        return F.floor(F.col(period) / F.lit(self.width)).cast("bigint")
+    def buckets(self, name: str) -> dict[int, str] | None:
+        """The folder of each period bucket, None for a whole table."""
+        text = read_text(self.spark, f"{self.path(name)}/{BUCKETS}")
+        return None if text is None else {int(k): v for k, v in json.loads(text).items()}
+
+    def _read(self, name: str, buckets: dict[int, str]) -> DataFrame:
+        schema = read_schema(self.spark, self.path(name))
+        if not buckets:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(
+            *[f"{self.path(name)}/{version}/{PART}={bucket}" for bucket, version in sorted(buckets.items())])
 
-    def mark(self, name: str, period: str):
+    def mark(self, name: str, period: str, known: DataFrame | None = None):
         """Greatest ``period`` in the table, NULL when empty or missing.
 
-        Only the highest bucket that holds rows is scanned.
+        ``known`` (one column of period keys, such as the calendar's days)
+        limits the mark to periods that exist there.  Buckets are scanned from
+        the highest down, until one gives a mark.
         """
-        self.finish(name)
-        parts = sorted((int(d.split("=", 1)[1]) for d in list_dirs(self.spark, self.path(name))
-                        if d.startswith(PART + "=")), reverse=True)
-        for part in parts:
-            df = read_parquet(self.spark, self.path(name)).where(F.col(PART) == part)
-            value = df.agg(F.max(period)).first()[0]
+        buckets = self.buckets(name) or {}
+        if known is not None:
+            key = known.columns[0]
+            last = known.agg(F.max(key)).first()[0]
+            buckets = {b: v for b, v in buckets.items() if last is not None and b <= last // self.width}
+        for bucket in sorted(buckets, reverse=True):
+            rows = self._read(name, {bucket: buckets[bucket]})
+            if known is not None:
+                rows = rows.join(small(known), F.col(period) == F.col(key), "left_semi")
+            value = rows.agg(F.max(period)).first()[0]
             if value is not None:
                 return value
         return None
 
-    def replace_from(self, name: str, rebuilt: DataFrame, period: str, since) -> None:
+    def replace_from(self, name: str, rebuilt: DataFrame, period: str, since, order: Sequence[str] = ()) -> None:
         """Rows with ``period >= since`` are replaced by ``rebuilt`` (which
         holds only such rows); earlier rows stay.  ``since`` None replaces
         the whole table."""
-        self.finish(name)
-        staging = f"{self._stagings(name)}/{'all' if since is None else int(since)}@{uuid.uuid4().hex[:12]}"
-        new = rebuilt.withColumn(PART, self._bucket(period))
-        if since is not None and self.exists(name):
-            first_part = int(since) // self.width
-            old = read_parquet(self.spark, self.path(name))
-            kept = old.where((F.col(PART) >= first_part) & (F.col(period) < F.lit(since)))
-            new = kept.select(*new.columns).unionByName(new)
+        buckets = self.buckets(name) or {}
+        if since is not None:
+            buckets = {b: v for b, v in buckets.items() if b >= int(since) // self.width}
+            first = {b: v for b, v in buckets.items() if b == int(since) // self.width}
+            if first:
+                rebuilt = self._read(name, first).where(F.col(period) < F.lit(since)).unionByName(rebuilt)
+        self._replace(name, buckets, rebuilt, period, order)
+
+    def replace_periods(self, name: str, rebuilt: DataFrame, period: str, periods: DataFrame,
+                        order: Sequence[str] = ()) -> None:
+        """Replaces the rows of ``periods`` (one column) by ``rebuilt``, which
+        holds only such rows.  Buckets without any of them are not touched."""
+        key = periods.columns[0]
+        touched = {r[0] for r in periods.select(self._bucket(key)).distinct().collect()}
+        buckets = {b: v for b, v in (self.buckets(name) or {}).items() if b in touched}
+        if buckets:
+            kept = self._read(name, buckets).join(small(periods), F.col(period) == F.col(key), "left_anti")
+            rebuilt = kept.unionByName(rebuilt)
+        self._replace(name, buckets, rebuilt, period, order)
+
+    def _bucket(self, period: str):
+        return F.floor(F.col(period) / F.lit(self.width)).cast("bigint")
+
+    def _replace(self, name: str, old: dict[int, str], rows: DataFrame, period: str, order: Sequence[str]) -> None:
+        """Puts ``rows`` in place of the ``old`` buckets."""
+        version = f"v-{uuid.uuid4().hex[:12]}"
+        new = rows.withColumn(PART, self._bucket(period))
         # Few files per bucket, while a large bucket is still split.
-        new.hint("rebalance", PART).write.partitionBy(PART).parquet(staging)
-        write_schema(self.spark, staging, new.schema)
-        mark_committed(self.spark, staging)
-        self._copy(name, staging)
-        remove_own(self.spark, staging)
-
-    def _stagings(self, name: str) -> str:
-        return f"{self.root}/_staging/{name}"
-
-    def finish(self, name: str) -> None:
-        """Repeats the copy of a complete staging that a stopped run left behind."""
-        for folder in list_dirs(self.spark, self._stagings(name)):
-            staging = f"{self._stagings(name)}/{folder}"
-            if is_committed(self.spark, staging) and not path_exists(self.spark, f"{staging}/{APPLIED}"):
-                self._copy(name, staging)
-
-    def _copy(self, name: str, staging: str) -> None:
-        """Puts the staged buckets in place of the table's from the staging's start on."""
-        since = staging.rsplit("/", 1)[1].split("@")[0]
-        staged = read_parquet(self.spark, staging)
-        (staged.hint("rebalance", PART).write.mode("overwrite")
-         .option("partitionOverwriteMode", "static" if since == "all" else "dynamic")
-         .partitionBy(PART).parquet(self.path(name)))
-        if since != "all":
-            # A bucket from the start on that the rebuild left empty.
-            affected = {d for d in list_dirs(self.spark, staging) if d.startswith(PART + "=")}
-            for d in list_dirs(self.spark, self.path(name)):
-                if (d.startswith(PART + "=") and d not in affected
-                        and int(d.split("=", 1)[1]) >= int(since) // self.width):
-                    staged.where(F.lit(False)).drop(PART).write.mode("overwrite").parquet(f"{self.path(name)}/{d}")
-        write_schema(self.spark, self.path(name), staged.schema)
+        new = ordered(new, PART, *order) if order else new.hint("rebalance", PART)
+        new.write.partitionBy(PART).parquet(f"{self.path(name)}/{version}")
+        self._point(name, old, version, rows.schema)
+
+    def _point(self, name: str, old: dict[int, str], version: str, schema: T.StructType) -> None:
+        written = [d.split("=", 1)[1] for d in list_dirs(self.spark, f"{self.path(name)}/{version}")
+                   if d.startswith(PART + "=")]
+        kept = {b: v for b, v in (self.buckets(name) or {}).items() if b not in old}
+        write_schema(self.spark, self.path(name), schema)
+        write_text(self.spark, f"{self.path(name)}/{BUCKETS}", json.dumps(kept | {int(b): version for b in written}))
         mark_committed(self.spark, self.path(name))
-        write_text(self.spark, f"{staging}/{APPLIED}", "")
 
 
-def written(df: DataFrame, name: str, **beside: DataFrame) -> DataFrame:
+def written(df: DataFrame, name: str, order: Sequence[str] = (), **beside: DataFrame) -> DataFrame:
     """Writes ``df`` as table ``name`` of a new store and returns what was written.
 
     Further tables, such as rows set aside, go ``beside`` it."""
     store = Store(df.sparkSession, run_dir(df.sparkSession, name.replace("_", "-")))
     for other, rows in beside.items():
         store.overwrite(other, rows)
-    store.overwrite(name, df)
+    store.overwrite(name, df, order)
     return store.read(name)

@@ -2,13 +2,15 @@
 restarts, and the closed-form nightly replay against night-by-night runs."""
 
 import datetime as dt
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.channels import LINE_COLUMNS, sales_lines
 from shelfcast.plans import customers, incremental as inc, replay, sales
-from shelfcast.sources.store import Store, list_dirs
+from shelfcast.sources.store import Store
 
 from tests.golden import D, LINES, channel_tables, date_dim, stock_table
 
@@ -50,6 +52,7 @@ def test_in_order_loads_equal_one_full_build(spark, scratch):
         _rows(sales.daily_sales(lines, t.date_dim))
     assert _rows(store.read(inc.WEEKLY_SALES).select(*sales.WEEKLY_COLUMNS)) == \
         _rows(sales.weekly_sales_inventory(lines, t.inventory, t.date_dim))
+    assert _rows(store.read(inc.DAILY_CUSTOMERS)) == _rows(customers.daily_customers(lines, t.date_dim))
     assert _rows(store.read(inc.WEEKLY_COUNTS).select(*customers.WEEKLY_COUNT_COLUMNS)) == \
         _rows(customers.weekly_customer_count(lines, t.date_dim))
 
@@ -78,39 +81,86 @@ class Stopped(Exception):
 
 
 @pytest.mark.parametrize("refreshed_before", [False, True])
-def test_restart_after_a_half_finished_copy_ends_the_same(spark, scratch, refreshed_before):
+@pytest.mark.parametrize("step", ["_replace", "_point"])
+def test_restart_after_a_stopped_refresh_ends_the_same(spark, scratch, refreshed_before, step):
     t = _tables(spark)
     c1, c2 = dt.datetime(2001, 7, 5, 6), dt.datetime(2001, 7, 12, 6)
     whole, stopped = Store(spark, f"{scratch}/a", width=3), Store(spark, f"{scratch}/b", width=3)
     for store in (whole, stopped) if refreshed_before else ():
         inc.refresh_daily_sales(store, t, c1)
     inc.refresh_daily_sales(whole, t, c2)
+    before = _rows(stopped.read(inc.DAILY_SALES)) if refreshed_before else None
 
-    def copy_last_bucket_and_die(name, staging):
-        part = max(d for d in list_dirs(spark, staging) if d.startswith("part="))
-        spark.read.parquet(f"{staging}/{part}").write.mode("overwrite").parquet(f"{stopped.path(name)}/{part}")
+    def die(*_):
         raise Stopped
 
-    stopped._copy = copy_last_bucket_and_die
+    setattr(stopped, step, die)     # "_point" comes after all rows are written
     with pytest.raises(Stopped):
         inc.refresh_daily_sales(stopped, t, c2)
-    del stopped._copy
+    delattr(stopped, step)
+    if refreshed_before:
+        assert _rows(stopped.read(inc.DAILY_SALES)) == before
     inc.refresh_daily_sales(stopped, t, c2)
     assert _rows(whole.read(inc.DAILY_SALES)) == _rows(stopped.read(inc.DAILY_SALES))
 
 
-def test_refresh_leaves_files_of_earlier_buckets_alone(spark, scratch):
+def test_refresh_writes_only_buckets_from_the_mark_on_and_each_row_once(spark, scratch):
     t = _tables(spark)
     store = Store(spark, scratch, width=3)
     inc.refresh_daily_sales(store, t, dt.datetime(2001, 7, 12, 6))
+    first, mark = store.buckets(inc.DAILY_SALES), store.mark(inc.DAILY_SALES, "sold_date_sk")
+    inc.refresh_daily_sales(store, t, dt.datetime(2001, 7, 12, 6))
+    second = store.buckets(inc.DAILY_SALES)
+    assert len(first) > 1 and {b for b in first if first[b] != second[b]} == {mark // 3}
+    written = spark.read.parquet(f"{store.path(inc.DAILY_SALES)}/{second[mark // 3]}")
+    assert written.count() == store.read(inc.DAILY_SALES).where(F.col("sold_date_sk") >= mark // 3 * 3).count()
 
-    def files():
-        return {r[0] for r in spark.read.parquet(store.path(inc.DAILY_SALES)).select("_metadata.file_path").distinct().collect()}
 
-    first, mark = files(), store.mark(inc.DAILY_SALES, "sold_date_sk")
-    inc.refresh_daily_sales(store, t, dt.datetime(2001, 7, 12, 6))
-    same = {f for f in first if f"part={mark // 3}/" not in f}
-    assert same and same <= files()
+def test_sold_dates_outside_the_calendar_never_set_the_mark(spark, scratch):
+    far = ("web", D + 20_000, 1, 10, 100, 1, 1, 1)      # made up: dated decades ahead
+    lines = [far, *LINES]
+    t = _tables(spark, lines, [dt.datetime(2001, 7, 2), *[
+        dt.datetime(2001, 7, 2) + dt.timedelta(days=(line[1] or D) - D) for line in LINES]])
+    store = Store(spark, scratch, width=3)
+    for cutoff in (dt.datetime(2001, 7, 4, 6), dt.datetime(2001, 7, 20, 6)):
+        inc.refresh_daily_sales(store, t, cutoff)
+        inc.refresh_daily_customers(store, t, cutoff)
+    seen = _visible(t, cutoff)
+    assert _rows(store.read(inc.DAILY_SALES)) == _rows(sales.daily_sales(seen, t.date_dim))
+    assert _rows(store.read(inc.DAILY_CUSTOMERS)) == _rows(customers.daily_customers(seen, t.date_dim))
+    assert store.mark(inc.DAILY_SALES, "sold_date_sk") == D + 20_000
+    assert store.mark(inc.DAILY_SALES, "sold_date_sk", inc.day_keys(t.date_dim)) == D + 8
+
+
+def test_replacing_periods_leaves_all_others_as_stored(spark, scratch):
+    store = Store(spark, scratch, width=3)
+    rows = spark.range(9).select(F.col("id").alias("day"), F.lit("old").alias("v"))
+    store.replace_from("t", rows, "day", None)
+    before = store.buckets("t")
+    wrong = spark.createDataFrame([(4,), (11,)], "_p bigint")
+    store.replace_periods("t", wrong.select(F.col("_p").alias("day"), F.lit("new").alias("v")), "day", wrong)
+    got = {r.day: r.v for r in store.read("t").collect()}
+    assert got == {**{d: "old" for d in range(9)}, 4: "new", 11: "new"}
+    assert {b for b in before if store.buckets("t")[b] == before[b]} == {0, 2}
+
+
+def test_filter_on_one_item_skips_most_row_groups(spark, scratch):
+    days = 400
+    lines = [("web", D + n % 14, 1, n // days, 1, 1, 1, 1) for n in range(40 * days)]
+    t = _tables(spark, lines, [dt.datetime(2001, 7, 1)] * len(lines))
+    store = Store(spark, scratch, width=1000)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        inc.refresh_daily_sales(store, t, dt.datetime(2001, 8, 1))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    groups = []
+    for file in Path(store.path(inc.DAILY_SALES)).rglob("*.parquet"):
+        meta = pq.ParquetFile(file).metadata
+        column = meta.schema.names.index("item_sk")
+        groups += [meta.row_group(g).column(column).statistics for g in range(meta.num_row_groups)]
+    hits = [sum(g.min <= item <= g.max for g in groups) for item in range(40)]
+    assert len(groups) >= 8 and min(hits) >= 1 and sum(hits) / 40 <= len(groups) / 5
 
 
 def test_failed_overwrite_keeps_the_old_table(spark, scratch):
@@ -122,9 +172,10 @@ def test_failed_overwrite_keeps_the_old_table(spark, scratch):
 
 
 def test_replay_matches_night_by_night_refresh(spark, scratch):
+    lines = [*LINES, ("web", D + 20_000, 1, 10, 100, 1, 1, 1)]      # made up: dated decades ahead
     loaded = [dt.datetime(2001, 7, 1) + dt.timedelta(days=n % 5, hours=3 + 4 * (n % 3))
-              for n in range(len(LINES))]
-    t = _tables(spark, loaded=loaded)
+              for n in range(len(lines))]
+    t = _tables(spark, lines, loaded)
     store = Store(spark, scratch)
     day = min(loaded).date()
     while day <= max(loaded).date() + dt.timedelta(days=1):
@@ -137,7 +188,7 @@ def test_replay_matches_night_by_night_refresh(spark, scratch):
             .groupBy("sold_date_sk").agg(F.sum("daily_qty").alias("q")).collect()}
     got = {r.sold_date_sk: r.q for r in replay.daily_sales_replay(lines, t.date_dim)
            .groupBy("sold_date_sk").agg(F.sum("daily_qty").alias("q")).collect()}
-    late = replay.late_arrivals(lines).join(
+    late = replay.late_arrivals(lines, t.date_dim).join(
         lines.select("order_number", "channel", "quantity"), ["order_number", "channel"])
     for r in late.groupBy("sold_date_sk").agg(F.sum("quantity").alias("q")).collect():
         got[r.sold_date_sk] = got.get(r.sold_date_sk, 0) + r.q
