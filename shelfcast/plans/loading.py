@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.session import run_dir
@@ -27,23 +27,25 @@ def load_inventory(store: Store, lines: DataFrame, target: str = "inventory",
     the table ``<target>_load_report``.
 
     Lines are judged once into a staged table, so good rows and rejects come
-    from the same parse.  Returns the loaded and rejected counts; any
-    failure raises :class:`LoadError` after the old table was left intact.
+    from the same parse, and are counted while that table is written.
+    Returns the loaded and rejected counts; any failure raises
+    :class:`LoadError` after the old table was left intact.
     """
     try:
         parsed_name = f"_parsed_{target}"
-        store.overwrite(parsed_name, inventory_files.parse_lines(lines))
+        counts = Observation()
+        store.overwrite(parsed_name, inventory_files.parse_lines(lines).observe(
+            counts, F.count_if(F.col("reason").isNull()).alias("loaded"),
+            F.count_if(F.col("reason").isNotNull()).alias("rejected")))
         parsed = store.read(parsed_name)
         store.overwrite(target, inventory_files.loaded_rows(parsed))
         store.overwrite(quarantine, inventory_files.rejected_lines(parsed))
-        counts = parsed.agg(F.count_if(F.col("reason").isNull()).alias("loaded"),
-                            F.count_if(F.col("reason").isNotNull()).alias("rejected"))
-        store.overwrite(f"{target}_load_report", counts)
-        counts = store.read(f"{target}_load_report").first()
+        counts = {name: counts.get.get(name, 0) for name in ("loaded", "rejected")}
+        store.overwrite(f"{target}_load_report", store.spark.createDataFrame([counts], "loaded bigint, rejected bigint"))
     except Exception as exc:
         raise LoadError(f"stock load into {target} failed: {exc}") from exc
     log.info("stock load into %s: %d lines loaded, %d rejected", target, counts["loaded"], counts["rejected"])
-    return {"loaded": counts["loaded"], "rejected": counts["rejected"]}
+    return counts
 
 
 def snapshot_copy(store: Store, source: DataFrame, target: str) -> DataFrame:

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import small
+from shelfcast.session import run_dir
 from shelfcast.sources.tables import Tables
 
 FIELDS = ["inv_date_sk", "inv_item_sk", "inv_quantity_on_hand", "inv_warehouse_sk"]
@@ -73,15 +75,23 @@ def load_summary(parsed: DataFrame) -> DataFrame:
 def read_stock_files(spark: SparkSession, path: str) -> DataFrame:
     """Lines of all stock files under ``path`` as (file_name, line_no from 1, line).
 
-    Large files are read in blocks; a line's number is its place by block and
-    by order within the block.
+    A large file is read in blocks by several tasks.  Each knows the order of
+    its own lines; their numbers follow from the line counts of the blocks
+    before.  The lines are written out first, so that the blocks stay the same.
     """
     lines = (spark.read.option("recursiveFileLookup", True).text(path, lineSep="\n")
              .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"),
                      F.col("_metadata.file_block_start").alias("_block"),
                      F.monotonically_increasing_id().alias("_place")))
-    number = F.row_number().over(Window.partitionBy("file_name").orderBy("_block", "_place"))
-    return lines.select("file_name", number.cast("bigint").alias("line_no"), "line")
+    landed = run_dir(spark, "stock-lines")
+    lines.write.parquet(landed)
+    lines = spark.read.schema(lines.schema).parquet(landed)
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("file_name", "_block")
+              .agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+              .select("file_name", "_block", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")))
+    number = F.col("_before") + F.col("_place") - F.col("_first") + 1
+    return lines.join(small(blocks), ["file_name", "_block"]).select("file_name", number.alias("line_no"), "line")
 
 
 def build_inventory_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.operators.joins import small
+from shelfcast.operators.ordering import ordered
 from shelfcast.session import run_dir
 
 PART = "part"
@@ -111,11 +112,6 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def ordered(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` dealt by ranges of ``keys`` and sorted by them in each partition."""
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-
-
 class Store:
     """Tables of the built layers under ``root`` (a shared, Hadoop-readable path)."""
 

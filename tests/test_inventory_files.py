@@ -1,8 +1,13 @@
 """Stock file lines: which load, which are rejected and why."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
+from shelfcast.plans import loading
 from shelfcast.sources import inventory_files as inv
+from shelfcast.sources.store import Store
 
 
 @pytest.mark.parametrize("line, reason, row", [
@@ -54,3 +59,35 @@ def test_reads_stock_files_with_line_numbers(spark, scratch):
     assert [(r["line_no"], r["line"]) for r in lines][1:] == [(2, "1,2,3,4"), (3, "5,6,,7")]
     rows = inv.loaded_rows(inv.parse_lines(inv.read_stock_files(spark, path))).collect()
     assert sorted(tuple(r) for r in rows) == [(1, 2, 3, 4), (5, 6, None, 7)]
+
+
+def test_one_large_file_is_numbered_by_several_tasks(spark, scratch):
+    path = Path(scratch) / "large"
+    path.mkdir()
+    text = [f"{n},{'9' * (n % 40)}" for n in range(20_000)]
+    (path / "a.csv").write_text("\n".join(text) + "\n")
+    (path / "b.csv").write_text("only\r\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40k")
+    try:
+        lines = inv.read_stock_files(spark, str(path))
+        blocks = spark.read.text(str(path), lineSep="\n").select("_metadata.file_block_start").distinct().count()
+        got = {(r.file_name.rsplit("/", 1)[1], r.line_no): r.line for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert blocks > 5
+    assert got == {("b.csv", 1): "only\r"} | {("a.csv", n + 1): line for n, line in enumerate(text)}
+
+
+def test_load_counts_lines_while_they_are_written(spark, scratch):
+    store = Store(spark, scratch)
+    lines = spark.createDataFrame([("f", 1, "head"), ("f", 2, "1,2,3,4"), ("f", 3, "1,2,,4")],
+                                  "file_name string, line_no bigint, line string")
+    for some, counts in ((lines, {"loaded": 2, "rejected": 1}), (lines.limit(0), {"loaded": 0, "rejected": 0})):
+        assert loading.load_inventory(store, some) == counts
+        assert store.read("inventory_load_report").first().asDict() == counts
+        assert store.read("inventory").count() == counts["loaded"]
+        assert store.read("inventory_rejects").count() == counts["rejected"]
+    with pytest.raises(loading.LoadError):
+        loading.load_inventory(store, lines.withColumn("line", F.raise_error(F.lit("made up for the test")).cast("string")))
+    assert store.read("inventory").count() == 0
