@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import (decontamination, lines, mixing, nearest, passages, pii, quality, reputation, simhash,
+from shelfcast.llm import (archives, decontamination, lines, mixing, nearest, passages, pii, quality, reputation, simhash,
                            token_files)
 from shelfcast.session import run_dir
 from shelfcast.sources.tables import Tables
@@ -88,3 +88,11 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     path = run_dir(spark, "token-files")
     token_files.write_token_files(Tables(spark, folder).documents, path)
     return token_files.read_token_files(spark, path)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What freshly written web archives hold of each page."""
+    path = run_dir(spark, "archives")
+    archives.write_archives(Tables(spark, folder).pages, path)
+    return archives.read_archives(spark, path, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
