@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import (archives, decontamination, lines, mixing, nearest, passages, pii, quality, reputation, simhash,
-                           token_files)
+from shelfcast.llm import (archives, decontamination, lines, mixing, nearest, passages, pii, quality, reputation,
+                           resampling, simhash, token_files)
 from shelfcast.session import run_dir
 from shelfcast.sources.tables import Tables
 
@@ -96,3 +96,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives.write_archives(Tables(spark, folder).pages, path)
     return archives.read_archives(spark, path, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark's texts."""
+    t = Tables(spark, folder)
+    return resampling.resample(t.documents, t.benchmark)
