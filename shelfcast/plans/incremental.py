@@ -41,6 +41,9 @@ MARK_COLUMNS = {
 
 DAY = 86400
 
+# Landed lines lie in one folder per period of so many sold days.
+SOLD_PERIOD, PERIOD_DAYS = "sold_period", 28
+
 LINE_COLUMNS = ["warehouse_sk", "item_sk", "sold_date_sk", "quantity", "sales_price",
                 "net_profit", "bill_customer_sk", "loaded_at"]
 
@@ -62,6 +65,21 @@ def first_day_of_weeks_from(date_dim: DataFrame, week_sk):
             .agg(F.min("d_date_sk")).first()[0])
 
 
+def with_sold_period(lines: DataFrame) -> DataFrame:
+    """Adds the period by which landed lines are partitioned on disk."""
+    return lines.withColumn(SOLD_PERIOD, F.floor(F.col("sold_date_sk") / PERIOD_DAYS).cast("bigint"))
+
+
+def sold_from(lines: DataFrame, day) -> DataFrame:
+    """Lines sold on ``day`` or later, all lines where it is None.  Where they
+    are stored by sold period, earlier periods are not read."""
+    if day is None:
+        return lines
+    if SOLD_PERIOD in lines.columns:
+        lines = lines.where(F.col(SOLD_PERIOD) >= day // PERIOD_DAYS)
+    return lines.where(F.col("sold_date_sk") >= F.lit(day))
+
+
 def _lines(t: Tables, cutoff, lines):
     return visible_lines(t, cutoff) if lines is None else lines
 
@@ -71,9 +89,7 @@ def refresh_daily_sales(store: Store, t: Tables, cutoff, since=None, lines=None)
 
     ``lines`` replaces the raw channels as the source (for landed lines)."""
     mark = store.mark(DAILY_SALES, "sold_date_sk", day_keys(t.date_dim)) if since is None else since
-    lines = _lines(t, cutoff, lines)
-    if mark is not None:
-        lines = lines.where(F.col("sold_date_sk") >= F.lit(mark))
+    lines = sold_from(_lines(t, cutoff, lines), mark)
     store.replace_from(DAILY_SALES, sales.daily_sales(lines, t.date_dim), "sold_date_sk", mark,
                        sales.DAILY_ORDER)
     return mark
@@ -88,7 +104,7 @@ def refresh_weekly_sales_inventory(store: Store, t: Tables, cutoff, since=None,
         first_day = first_day_of_weeks_from(t.date_dim, mark)
         if first_day is None:
             return mark
-        lines = lines.where(F.col("sold_date_sk") >= F.lit(first_day))
+        lines = sold_from(lines, first_day)
         inventory = sales.inventory_columns(inventory).where(F.col("inv_date_sk") >= F.lit(first_day))
     weekly = sales.weekly_sales_inventory(lines, inventory, t.date_dim)
     if mark is not None:
@@ -99,9 +115,7 @@ def refresh_weekly_sales_inventory(store: Store, t: Tables, cutoff, since=None,
 
 def refresh_daily_customers(store: Store, t: Tables, cutoff, since=None, lines=None):
     mark = store.mark(DAILY_CUSTOMERS, "purchase_date_sk", day_keys(t.date_dim)) if since is None else since
-    lines = _lines(t, cutoff, lines)
-    if mark is not None:
-        lines = lines.where(F.col("sold_date_sk") >= F.lit(mark))
+    lines = sold_from(_lines(t, cutoff, lines), mark)
     store.replace_from(DAILY_CUSTOMERS, customers.daily_customers(lines, t.date_dim),
                        "purchase_date_sk", mark)
     return mark
@@ -114,7 +128,7 @@ def refresh_weekly_customer_count(store: Store, t: Tables, cutoff, since=None, l
         first_day = first_day_of_weeks_from(t.date_dim, mark)
         if first_day is None:
             return mark
-        lines = lines.where(F.col("sold_date_sk") >= F.lit(first_day))
+        lines = sold_from(lines, first_day)
     counts = customers.weekly_customer_count(lines, t.date_dim)
     if mark is not None:
         counts = counts.where(F.col("purchase_wk_sk") >= F.lit(mark))
