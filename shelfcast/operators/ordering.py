@@ -21,11 +21,13 @@ def ordered(df: DataFrame, *keys: str | Column) -> DataFrame:
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
-def numbered(df: DataFrame, *keys: str | Column, name: str = "number") -> DataFrame:
+def numbered(df: DataFrame, *keys: str | Column, name: str = "number", total: str | None = None) -> DataFrame:
     """Numbers the rows from 1 without gaps in the order of ``keys``, as column ``name``.
 
-    The sorted rows are written out first.  Each partition then needs only the
-    number of rows in the partitions before it, one row per partition.
+    ``total`` names a column to sum up along the way: ``<total>_upto`` then
+    holds its sum over the row and all before it.  The sorted rows are written
+    out first.  Each partition then needs only the count and sum of the
+    partitions before it, one row per partition.
     """
     path = run_dir(df.sparkSession, "numbered")
     placed = ordered(df, *keys).withColumn("_place", F.monotonically_increasing_id())
@@ -33,8 +35,18 @@ def numbered(df: DataFrame, *keys: str | Column, name: str = "number") -> DataFr
     placed = (df.sparkSession.read.schema(placed.schema).parquet(path)
               .withColumn("_part", F.shiftright("_place", ROW_BITS)))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = (placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-              .select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")))
-    within = F.col("_place").bitwiseAND((1 << ROW_BITS) - 1)
-    return (placed.join(small(before), "_part")
-            .select(*df.columns, (F.col("_before") + within + 1).alias(name)))
+    sums = {"_rows": F.count(F.lit(1))} | ({"_sum": F.sum(total)} if total else {})
+    before = (placed.groupBy("_part").agg(*[agg.alias(c) for c, agg in sums.items()])
+              .select("_part", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in sums]))
+    out = placed.join(small(before), "_part")
+    columns = [*df.columns, (F.col("_rows_before") + F.col("_place").bitwiseAND((1 << ROW_BITS) - 1) + 1).alias(name)]
+    if total:
+        within = Window.partitionBy("_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+        columns.append((F.col("_sum_before") + F.sum(total).over(within)).alias(f"{total}_upto"))
+    return out.select(*columns)
+
+
+def count_below(df: DataFrame, value: str, name: str) -> DataFrame:
+    """Adds the number of rows with a strictly lower ``value`` (never NULL), as column ``name``."""
+    held = numbered(df.groupBy(value).agg(F.count(F.lit(1)).alias("_n")), value, total="_n")
+    return df.join(small(held.select(value, (F.col("_n_upto") - F.col("_n")).alias(name))), value)

@@ -9,12 +9,13 @@ more than a sketch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators import calendar
 from shelfcast.operators.channels import CHANNELS, eligible, sales_lines, channel_frames
 from shelfcast.operators.joins import small
+from shelfcast.sources.store import written
 from shelfcast.sources.tables import Tables
 
 # Log2 of the sketch's register count: 2^14 registers give a relative
@@ -56,6 +57,33 @@ def approx_weekly_customer_count(lines: DataFrame, date_dim: DataFrame) -> DataF
                     "catalog_customers_wk", "web_customers_wk"))
 
 
+def weekly_buyer_sketches(lines: DataFrame, date_dim: DataFrame) -> DataFrame:
+    """One sketch of the buyers of either channel per week (NULL where none is known)."""
+    e = calendar.with_week(lines.where(eligible()).select("bill_customer_sk", "sold_date_sk"), "sold_date_sk", date_dim)
+    return (e.groupBy(F.col("week_sk").alias("purchase_wk_sk"))
+            .agg(F.hll_sketch_agg("bill_customer_sk", SKETCH_LG_K).alias("buyers")))
+
+
+def buyers_between(sketches: DataFrame, first_week: int, last_week: int) -> DataFrame:
+    """Distinct buyers (one row, ``customers``) over a range of week keys, from the weeks' sketches alone."""
+    weeks = sketches.where(F.col("purchase_wk_sk").between(first_week, last_week))
+    return weeks.agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("buyers")), F.lit(0)).alias("customers"))
+
+
+def active_customers_rolling(sketches: DataFrame, spans: tuple[int, ...] = (4, 13, 52)) -> DataFrame:
+    """Per week, the distinct buyers of the last 4, 13 and 52 weeks.
+
+    There is one sketch per week at any size of the data, so the window over
+    all weeks stays small.
+    """
+    def active(weeks: int):
+        span = Window.orderBy("purchase_wk_sk").rangeBetween(-7 * (weeks - 1), 0)
+        merged = F.hll_union_agg("buyers").over(span)
+        return F.coalesce(F.hll_sketch_estimate(merged), F.lit(0)).alias(f"customers_{weeks}wk")
+
+    return sketches.select("purchase_wk_sk", *map(active, spans))
+
+
 def approx_top_items(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Items carrying at least ``min_share`` of all eligible lines."""
     e = lines.where(eligible())
@@ -117,3 +145,9 @@ def build_approx_daily_qty_quantiles(spark: SparkSession, folder: str) -> DataFr
 
 def build_approx_profile_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     return approx_profile_cardinality(Tables(spark, folder))
+
+
+def build_active_customers_rolling(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    sketches = weekly_buyer_sketches(_lines(t, ["bill_customer_sk", "sold_date_sk", "quantity", "sales_price"]), t.date_dim)
+    return active_customers_rolling(written(sketches, "weekly_buyer_sketches"))

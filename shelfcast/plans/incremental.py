@@ -41,6 +41,9 @@ MARK_COLUMNS = {
 
 DAY = 86400
 
+# Target table -> the columns that its files are sorted by.
+ORDER = {DAILY_SALES: sales.DAILY_ORDER}
+
 # Landed lines lie in one folder per period of so many sold days.
 SOLD_PERIOD, PERIOD_DAYS = "sold_period", 28
 
@@ -91,7 +94,7 @@ def refresh_daily_sales(store: Store, t: Tables, cutoff, since=None, lines=None)
     mark = store.mark(DAILY_SALES, "sold_date_sk", day_keys(t.date_dim)) if since is None else since
     lines = sold_from(_lines(t, cutoff, lines), mark)
     store.replace_from(DAILY_SALES, sales.daily_sales(lines, t.date_dim), "sold_date_sk", mark,
-                       sales.DAILY_ORDER)
+                       ORDER[DAILY_SALES])
     return mark
 
 
@@ -208,13 +211,17 @@ def nightly_refresh(store: Store, t: Tables, cutoff, extract_date) -> DataFrame:
     restartable, so a stopped night started again ends the same."""
     if extract_date is not None:
         refresh_customer_dim(store, t, extract_date)
-    refresh_daily_sales(store, t, cutoff)
-    refresh_weekly_sales_inventory(store, t, cutoff)
-    refresh_daily_customers(store, t, cutoff)
-    refresh_weekly_customer_count(store, t, cutoff)
+    refresh_facts(store, t, cutoff)
     return stored_check_suite(store, t)
 
 
+def refresh_facts(store: Store, t: Tables, cutoff, lines=None) -> None:
+    """Refreshes daily and weekly sales, then daily customers and weekly counts."""
+    for refresh in (refresh_daily_sales, refresh_weekly_sales_inventory, refresh_daily_customers,
+                    refresh_weekly_customer_count):
+        refresh(store, t, cutoff, lines=lines)
+
+
 def stored_check_suite(store: Store, t: Tables) -> DataFrame:
     dim = (store.read(CUSTOMER_DIM) if store.exists(CUSTOMER_DIM)
            else dimensions.customer_dim_current(dimensions.customer_history(t.customer_feed.limit(0)), t))

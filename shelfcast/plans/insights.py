@@ -88,10 +88,10 @@ def sales_by_income_band_monthly(lines: DataFrame, date_dim: DataFrame, history:
         "month", "income_band_sk", "lower_bound", "upper_bound", "customers", "lines", "qty", "amount", "profit")
 
 
-def replenishment_plan(lines: DataFrame, inventory: DataFrame, date_dim: DataFrame,
-                       week_sk: int | None, weeks: int = 4) -> DataFrame:
-    """What to order so that stock covers the next ``weeks`` at the pace of the
-    ``weeks`` that end with ``week_sk``; items with enough stock are left out."""
+def pace_and_stock(lines: DataFrame, inventory: DataFrame, date_dim: DataFrame,
+                   week_sk: int | None, weeks: int) -> DataFrame:
+    """Per warehouse and item: the quantity sold in the ``weeks`` that end with
+    ``week_sk``, and the stock last counted by that week's Saturday."""
     last = F.lit(week_sk).cast("bigint")
     first = last - 7 * (weeks - 1)
     recent = lines.where(F.col("sold_date_sk").between(first, last + 6) & F.col("warehouse_sk").isNotNull()
@@ -101,11 +101,43 @@ def replenishment_plan(lines: DataFrame, inventory: DataFrame, date_dim: DataFra
     counted = stock.latest_snapshot(inventory, last + 6).select(
         F.col("inv_warehouse_sk").alias("warehouse_sk"), F.col("inv_item_sk").alias("item_sk"),
         F.col("qty_on_hand"), F.col("as_of_date_sk").alias("count_date_sk"))
-    return (sold.join(counted, PAIR, "left").withColumn("stock_qty", zero_if_null(F.col("qty_on_hand")))
+    return sold.join(counted, PAIR, "full").select(
+        *PAIR, zero_if_null(F.col("sold_qty")).alias("sold_qty"), zero_if_null(F.col("qty_on_hand")).alias("stock_qty"),
+        "count_date_sk", F.col("sold_qty").isNotNull().alias("sells"))
+
+
+def replenishment_plan(lines: DataFrame, inventory: DataFrame, date_dim: DataFrame,
+                       week_sk: int | None, weeks: int = 4) -> DataFrame:
+    """What to order so that stock covers the next ``weeks`` at the pace of the
+    ``weeks`` that end with ``week_sk``; items with enough stock are left out."""
+    return (pace_and_stock(lines, inventory, date_dim, week_sk, weeks).where("sells")
             .withColumn("order_qty", F.col("sold_qty") - F.col("stock_qty")).where("order_qty > 0")
             .select(*PAIR, "sold_qty", "stock_qty", "count_date_sk", "order_qty"))
 
 
+def stock_transfer_plan(lines: DataFrame, inventory: DataFrame, date_dim: DataFrame,
+                        week_sk: int | None, weeks: int = 4) -> DataFrame:
+    """What to move from warehouses with spare stock to those running short.
+
+    Per item, shortages and surpluses are each laid end to end, largest first;
+    where a surplus and a shortage overlap, that much is moved.
+    """
+    gap = pace_and_stock(lines, inventory, date_dim, week_sk, weeks).select(
+        *PAIR, (F.col("sold_qty") - F.col("stock_qty")).alias("gap"))
+
+    def laid(side: DataFrame, name: str) -> DataFrame:
+        line = Window.partitionBy("item_sk").orderBy(F.col("qty").desc(), "warehouse_sk")
+        return side.withColumn("upto", F.sum("qty").over(line.rowsBetween(Window.unboundedPreceding, 0))).select(
+            "item_sk", F.col("warehouse_sk").alias(f"{name}_warehouse_sk"),
+            (F.col("upto") - F.col("qty")).alias(f"{name}_start"), F.col("upto").alias(f"{name}_end"))
+
+    short = laid(gap.where("gap > 0").withColumn("qty", F.col("gap")), "to")
+    spare = laid(gap.where("gap < 0").withColumn("qty", -F.col("gap")), "from")
+    moved = F.least("from_end", "to_end") - F.greatest("from_start", "to_start")
+    return (spare.join(short, "item_sk").withColumn("transfer_qty", moved).where("transfer_qty > 0")
+            .select("item_sk", "from_warehouse_sk", "to_warehouse_sk", "transfer_qty"))
+
+
 def stock_movements(lines: DataFrame, inventory: DataFrame) -> DataFrame:
     """Between consecutive counts: the change in stock, what was sold, and the rest.
 
@@ -181,6 +213,12 @@ def build_replenishment_plan(spark: SparkSession, folder: str, weeks: int = 4) -
     return replenishment_plan(lines, t.inventory, t.date_dim, stock.latest_complete_week(lines, t.date_dim), weeks)
 
 
+def build_stock_transfer_plan(spark: SparkSession, folder: str, weeks: int = 4) -> DataFrame:
+    t = Tables(spark, folder)
+    lines = sales.lines_of(t)
+    return stock_transfer_plan(lines, t.inventory, t.date_dim, stock.latest_complete_week(lines, t.date_dim), weeks)
+
+
 def build_stock_movements(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return stock_movements(sales.lines_of(t), t.inventory)

@@ -8,6 +8,8 @@ task; only the per-key counts meet the dimension.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,47 +38,49 @@ def relationship_edges() -> list[tuple[str, str, str, str]]:
     return edges
 
 
-def _dim_keys(t: Tables, dim: str, key: str) -> DataFrame:
-    """Distinct non-NULL keys of a dimension, one frame per table, so that
-    its size is proven once for all the edges that use it."""
-    cache = t.__dict__.setdefault("_dim_keys", {})
-    if (dim, key) not in cache:
-        cache[(dim, key)] = (t[dim].select(F.col(key).alias("_dk"))
-                             .where(F.col("_dk").isNotNull()).distinct())
-    return cache[(dim, key)]
+def key_counts(t: Tables) -> DataFrame:
+    """Rows per edge and key value (NULL included), with ``known``: whether the
+    dimension holds the key.
+
+    Each fact is scanned once and counted by all its key columns together, as
+    grouping sets; the dimensions' keys meet the counts in one join.
+    """
+    edges, counts = relationship_edges(), []
+    for table in dict.fromkeys(edge[0] for edge in edges):
+        own = [edge for edge in edges if edge[0] == table]
+        cols = [col for _, col, _, _ in own]
+        # Of the grouping id's bits, the one of the set's own column is 0.
+        edge = F.coalesce(*[F.when(F.col("_set") == (1 << len(cols)) - 1 - (1 << (len(cols) - 1 - i)),
+                                   F.struct(F.lit(f"{table}.{col}").alias("edge"), F.lit(dim).alias("dim")))
+                            for i, (_, col, dim, _) in enumerate(own)])
+        sets = t[table].groupingSets([[c] for c in cols], *cols).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_set"))
+        counts.append(sets.select(edge.alias("_edge"), F.coalesce(*cols).alias("key_value"), "n")
+                      .select("_edge.*", "key_value", "n"))
+    keys = [t[dim].select(F.lit(dim).alias("dim"), F.col(key).alias("key_value")).where(F.col(key).isNotNull()).distinct()
+            for dim, key in dict.fromkeys(edge[2:] for edge in edges)]
+    return join_dim(reduce(DataFrame.unionByName, counts), reduce(DataFrame.unionByName, keys).withColumn("known", F.lit(True)),
+                    ["dim", "key_value"], "left")
 
 
 def relationship_coverage(t: Tables) -> DataFrame:
     """Per edge: fact rows, NULL keys, matched, orphaned and distinct orphans."""
-    out = None
-    for table, col, dim, key in relationship_edges():
-        per_key = t[table].groupBy(F.col(col).alias("_fk")).agg(F.count(F.lit(1)).alias("_n"))
-        keys = _dim_keys(t, dim, key)
-        j = join_dim(per_key, keys, F.col("_fk") == F.col("_dk"), "left").withColumn(
-            "_hit", F.when(F.col("_dk").isNotNull(), F.lit(True)))
-        orphan = F.col("_fk").isNotNull() & F.col("_hit").isNull()
-        row = j.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("fact_rows"),
-                    F.coalesce(F.sum(F.when(F.col("_fk").isNull(), F.col("_n"))), F.lit(0)).alias("null_keys"),
-                    F.coalesce(F.sum(F.when(F.col("_hit"), F.col("_n"))), F.lit(0)).alias("matched"),
-                    F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).alias("orphaned"),
-                    F.count_if(orphan).alias("distinct_orphans"))
-        row = row.select(F.lit(f"{table}.{col}").alias("edge"), *[F.col(c).cast("bigint") for c in row.columns])
-        out = row if out is None else out.unionByName(row)
-    return out
+    orphan = F.col("key_value").isNotNull() & F.col("known").isNull()
+    found = key_counts(t).groupBy("edge").agg(
+        F.sum("n").alias("fact_rows"), F.sum(F.when(F.col("key_value").isNull(), F.col("n"))).alias("null_keys"),
+        F.sum(F.when(F.col("known"), F.col("n"))).alias("matched"), F.sum(F.when(orphan, F.col("n"))).alias("orphaned"),
+        F.count_if(orphan).alias("distinct_orphans"))
+    edges = t.spark.createDataFrame([(f"{table}.{col}",) for table, col, _, _ in relationship_edges()], "edge string")
+    return edges.join(found, "edge", "left").select(
+        "edge", *[F.coalesce(c, F.lit(0)).alias(c) for c in found.columns if c != "edge"])
 
 
 def relationship_samples(t: Tables, n: int = 5) -> DataFrame:
     """Per edge, up to ``n`` key values of fact rows whose key exists in the
     dimension."""
-    out = None
-    for table, col, dim, key in relationship_edges():
-        fk = (t[table].where(F.col(col).isNotNull()).groupBy(F.col(col).alias("key_value"))
-              .agg(F.count(F.lit(1)).alias("_n")))
-        hit = join_dim(fk, _dim_keys(t, dim, key), F.col("key_value") == F.col("_dk"), "left_semi").limit(n)
-        rows = F.array_repeat("key_value", F.least("_n", F.lit(n)).cast("int"))
-        part = hit.select(F.lit(f"{table}.{col}").alias("edge"), F.explode(rows).alias("key_value")).limit(n)
-        out = part if out is None else out.unionByName(part)
-    return out
+    first = F.row_number().over(Window.partitionBy("edge").orderBy("key_value"))
+    keys = key_counts(t).where("known").withColumn("_r", first).where(F.col("_r") <= n)
+    rows = keys.select("edge", F.explode(F.array_repeat("key_value", F.least("n", F.lit(n)).cast("int"))).alias("key_value"))
+    return rows.withColumn("_r", first).where(F.col("_r") <= n).drop("_r")
 
 
 def date_range(t: Tables) -> DataFrame:

@@ -47,11 +47,12 @@ def eligible_lines(lines: DataFrame) -> DataFrame:
                     line_amount("sales_price", "quantity").alias("amount"), "net_profit"))
 
 
-def daily_sales(lines: DataFrame, date_dim: DataFrame) -> DataFrame:
+def daily_sales(lines: DataFrame, date_dim: DataFrame, keep_exact: bool = False) -> DataFrame:
     """Quantity, amount and profit per (warehouse, item, sold day).
 
     A NULL warehouse is its own group; unknown items and warehouses stay.
     Week and year come from the calendar and are NULL for unknown dates.
+    ``keep_exact`` leaves amount and profit exact decimals instead of doubles.
     """
     daily = (eligible_lines(lines)
              .groupBy("warehouse_sk", "item_sk", "sold_date_sk")
@@ -61,14 +62,18 @@ def daily_sales(lines: DataFrame, date_dim: DataFrame) -> DataFrame:
     daily = calendar.with_week_names(daily, "sold_date_sk", date_dim, "sold_wk_num", "sold_yr_num")
     return daily.select(
         "warehouse_sk", "item_sk", "sold_date_sk", "sold_wk_num", "sold_yr_num",
-        "daily_qty", money(F.col("_amount")).alias("daily_sales_amt"),
-        money(F.col("_profit")).alias("daily_net_profit"))
+        "daily_qty", *[(F.col(c) if keep_exact else money(F.col(c))).alias(name)
+                       for c, name in (("_amount", "daily_sales_amt"), ("_profit", "daily_net_profit"))])
 
 
 def weekly_sales(lines: DataFrame, date_dim: DataFrame) -> DataFrame:
     """Exact weekly sums per (warehouse, item, week key) with positive quantity."""
-    wk = calendar.with_week(eligible_lines(lines), "sold_date_sk", date_dim)
-    return (wk.groupBy(*WEEK_KEYS)
+    return sales_per_week(calendar.with_week(eligible_lines(lines), "sold_date_sk", date_dim))
+
+
+def sales_per_week(lines: DataFrame) -> DataFrame:
+    """Exact sums per (warehouse, item, week key) of lines that know their week."""
+    return (lines.groupBy(*WEEK_KEYS)
             .agg(F.max("wk_num").alias("sold_wk_num"), F.max("yr_num").alias("sold_yr_num"),
                  F.sum("quantity").alias("qty"), F.sum("amount").alias("amount"),
                  F.sum("net_profit").alias("profit")))
@@ -84,6 +89,12 @@ def inventory_columns(inventory: DataFrame) -> DataFrame:
     return inventory
 
 
+def stock_counts(inventory: DataFrame) -> DataFrame:
+    return inventory_columns(inventory).select(
+        F.col("inv_warehouse_sk").alias("warehouse_sk"), F.col("inv_item_sk").alias("item_sk"),
+        F.col("inv_date_sk").alias("date_sk"), F.col("inv_quantity_on_hand").alias("q"))
+
+
 def weekly_stock(inventory: DataFrame, date_dim: DataFrame) -> DataFrame:
     """Stock per (warehouse, item, week key).
 
@@ -91,11 +102,13 @@ def weekly_stock(inventory: DataFrame, date_dim: DataFrame) -> DataFrame:
     ``total_qty`` all the week's rows (NULL counts as 0), ``counts`` is the
     number of rows, repeats included, and ``dates`` the distinct count dates.
     """
-    inv = inventory_columns(inventory).select(
-        F.col("inv_warehouse_sk").alias("warehouse_sk"), F.col("inv_item_sk").alias("item_sk"),
-        F.col("inv_date_sk").alias("date_sk"), F.col("inv_quantity_on_hand").alias("q"))
-    inv = calendar.with_week(inv, "date_sk", date_dim).repartition(*WEEK_KEYS)
-    per_day = (inv.groupBy(*WEEK_KEYS, "date_sk")
+    inv = stock_counts(inventory)
+    return stock_per_week(calendar.with_week(inv, "date_sk", date_dim).repartition(*WEEK_KEYS))
+
+
+def stock_per_week(counts: DataFrame) -> DataFrame:
+    """Stock per (warehouse, item, week key) of counts that know their week."""
+    per_day = (counts.groupBy(*WEEK_KEYS, "date_sk")
                .agg(F.sum(zero_if_null(F.col("q"))).alias("q"), F.count(F.lit(1)).alias("n")))
     return (per_day.groupBy(*WEEK_KEYS)
             .agg(F.max_by("q", "date_sk").alias("latest_qty"),
@@ -129,9 +142,12 @@ def weekly_sales_inventory(lines: DataFrame, inventory: DataFrame, date_dim: Dat
     ``keep_exact`` adds the exact decimal amount as ``_amount`` for jobs that
     sum it further.
     """
-    sales = weekly_sales(lines, date_dim).where(F.col("qty") > 0)
-    stock = weekly_stock(inventory, date_dim)
-    j = sales.join(stock, WEEK_KEYS, "left")
+    return sales_beside_stock(weekly_sales(lines, date_dim), weekly_stock(inventory, date_dim), compat, keep_exact)
+
+
+def sales_beside_stock(sales: DataFrame, stock: DataFrame, compat: bool = False, keep_exact: bool = False) -> DataFrame:
+    """The weekly fact from weekly sales and weekly stock, see :func:`weekly_sales_inventory`."""
+    j = sales.where(F.col("qty") > 0).join(stock, WEEK_KEYS, "left")
     if compat:
         k = F.when(F.col("counts") >= 1, F.col("counts")).otherwise(F.lit(1))
         j = j.select(*WEEK_KEYS, "sold_wk_num", "sold_yr_num",

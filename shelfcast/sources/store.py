@@ -119,6 +119,8 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.width = width
+        # Folders of table versions that this object wrote itself.
+        self._written: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -137,13 +139,31 @@ class Store:
 
     def overwrite(self, name: str, df: DataFrame, order: Sequence[str] = ()) -> None:
         """Replaces a whole table once ``df`` is written, laid out by ``order``."""
-        version = f"v-{uuid.uuid4().hex[:12]}"
+        version = self._new_version(name)
         path = f"{self.path(name)}/{version}"
         (ordered(df, *order) if order else df).write.parquet(path)
         write_schema(self.spark, path, df.schema)
         write_text(self.spark, f"{self.path(name)}/{CURRENT}", version)
         mark_committed(self.spark, self.path(name))
 
+    def _new_version(self, name: str) -> str:
+        version = f"v-{uuid.uuid4().hex[:12]}"
+        self._written.add(f"{self.path(name)}/{version}")
+        return version
+
+    def remove_replaced(self, name: str) -> list[str]:
+        """Removes the former versions of a whole table that this object wrote,
+        and returns the folders of the others."""
+        current, others = self.location(name), []
+        for folder in list_dirs(self.spark, self.path(name)):
+            path = f"{self.path(name)}/{folder}"
+            if path in self._written and path != current:
+                fs, p = _fs(self.spark, path)
+                fs.delete(p, True)
+            elif path != current:
+                others.append(path)
+        return others
+
     def create(self, name: str, schema: T.StructType) -> None:
         """Makes an empty table of this schema unless the table exists."""
         if not self.exists(name):
@@ -221,7 +241,7 @@ class Store:
 
     def _replace(self, name: str, old: dict[int, str], rows: DataFrame, period: str, order: Sequence[str]) -> None:
         """Puts ``rows`` in place of the ``old`` buckets."""
-        version = f"v-{uuid.uuid4().hex[:12]}"
+        version = self._new_version(name)
         new = rows.withColumn(PART, self._bucket(period))
         # Few files per bucket, while a large bucket is still split.
         new = ordered(new, PART, *order) if order else new.hint("rebalance", PART)

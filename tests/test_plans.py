@@ -17,7 +17,7 @@ JOBS = sorted((m.__name__.rsplit(".", 1)[1], name) for m in MODULES for name in
 def unwritten(monkeypatch):
     """Jobs return the frame they would write, so that its plan can be seen."""
     for module in (customers, dimensions, sales):
-        monkeypatch.setattr(module, "written", lambda df, name, **beside: df)
+        monkeypatch.setattr(module, "written", lambda df, *_, **beside: df)
 
 
 def _plan(df) -> str:
