@@ -160,6 +160,14 @@ def read_history(store: Store) -> DataFrame | None:
     return versions.select(*dimensions.HISTORY_COLUMNS)
 
 
+def read_open_versions(store: Store) -> DataFrame:
+    """The versions open after the last step; files of closed ones are not read."""
+    last = f"{store.path(HISTORY)}/batch={history_steps(store)[-1]}"
+    if "state=open" not in list_dirs(store.spark, last):
+        return read_history(store).limit(0)
+    return store.spark.read.parquet(f"{last}/state=open").select(*dimensions.HISTORY_COLUMNS)
+
+
 def write_history_step(store: Store, versions: DataFrame, step) -> None:
     """Writes the versions of one step: those it closed and the open set."""
     state = F.when(F.col("end_date").isNull(), "open").otherwise("closed")
@@ -179,18 +187,15 @@ def refresh_customer_dim(store: Store, t: Tables, extract_date) -> DataFrame:
         seed_history(store, t, step)
         steps = history_steps(store)
     if not steps or steps[-1] < step:
-        history = read_history(store)
         extract = t.customer_feed.where(F.col("extract_date") == F.lit(step).cast("date"))
-        if history is None:
-            stepped = scd2.build_history(extract, dimensions.KEY, dimensions.TRACKED)
+        if steps:
+            stepped = scd2.step_open(read_open_versions(store), extract, dimensions.KEY, dimensions.TRACKED, step)
         else:
-            current = history.where(F.col("end_date").isNull())
-            stepped = scd2.step_open(current, extract, dimensions.KEY, dimensions.TRACKED, step)
+            stepped = scd2.build_history(extract, dimensions.KEY, dimensions.TRACKED)
         write_history_step(store, stepped.select(*dimensions.HISTORY_COLUMNS), step)
     elif steps[-1] > step:
         raise ValueError(f"history is already at {steps[-1]}, after {step}")
-    history = read_history(store)
-    dim = dimensions.customer_dim_current(history, t)
+    dim = dimensions.customer_dim_current(read_open_versions(store), t)
     store.overwrite(CUSTOMER_DIM, dim)
     return store.read(CUSTOMER_DIM)
 

@@ -1,5 +1,6 @@
 """Each quality check passes on clean rows and fails on a seeded violation."""
 
+from shelfcast.plans import quality
 from shelfcast.operators import checks
 
 
@@ -40,3 +41,17 @@ def test_empty_tables_pass(spark):
                    checks.check_relationship("r", df, "item_sk", dim, "i_item_sk"),
                    checks.check_accepted_values("a", df, "warehouse_sk", [1])):
         assert _one(result) == (0, True)
+
+
+def test_suite_reports_every_check_whatever_the_others_find(spark):
+    dim = spark.createDataFrame([(1,), (None,)], "customer_sk bigint")
+    weekly = spark.createDataFrame([(1, 10, 7), (1, 10, 7), (None, 99, 7), (6, None, 7)],
+                                   "warehouse_sk bigint, item_sk bigint, sold_wk_sk bigint")
+    counts = spark.createDataFrame([(7,), (8,), (None,)], "purchase_wk_sk bigint")
+    item = spark.createDataFrame([(10,)], "i_item_sk bigint")
+    days = spark.createDataFrame([(7,)], "d_date_sk bigint")
+    got = {r["check"]: (r.violations, r.passed) for r in quality.check_suite(dim, weekly, counts, item, days).collect()}
+    assert got == {"customer_sk_not_null": (1, False), "weekly_key_unique": (1, False), "item_exists": (2, False),
+                   "warehouse_accepted": (1, False), "week_not_null": (1, False), "week_exists": (2, False)}
+    got = quality.check_suite(dim.limit(0), weekly.limit(1), counts.limit(1), item, days).collect()
+    assert len(got) == 6 and all(r.passed for r in got)

@@ -2,14 +2,14 @@
 
 import pytest
 
-from shelfcast.plans import customers, insights, profiling, quality, reports, sales, segments
+from shelfcast.plans import customers, dimensions, insights, profiling, quality, reports, sales, segments
 from shelfcast.sources import inventory_files
 from shelfcast.plans.oracles import oracle_sql
 
 from tests.oracle import assert_same
 
 BUILDERS = {name[len("build_"):]: getattr(m, name)
-            for m in (customers, insights, profiling, quality, reports, sales, segments, inventory_files)
+            for m in (customers, dimensions, insights, profiling, quality, reports, sales, segments, inventory_files)
             for name in dir(m) if name.startswith("build_")}
 NAMES = sorted(oracle_sql())
 

@@ -104,3 +104,10 @@ def test_export_reads_back_in_order(spark, scratch):
     assert [r.line_no for r in lines.orderBy("line_no").collect()] == list(range(1, len(text) + 1))
     assert text == [f"1,10,{D + 1},26,2001,14,61.00,3.00", f"1,10,{D + 3},26,2001,7,28.00,-1.00",
                     f"1,10,{D + 8},27,2001,14,70.00,4.00", f"2,11,{D + 2},26,2001,0,0.00,0.00", f",10,{D + 2},26,2001,7,7.00,"]
+
+
+def test_marks_of_full_builds(spark):
+    t = late(spark)
+    got = {r.target: (r.mark_column, r.mark) for r in inc.full_build_marks(t).collect()}
+    assert got == {inc.DAILY_SALES: ("sold_date_sk", D + 8), inc.WEEKLY_SALES: ("sold_wk_sk", D + 7),
+                   inc.DAILY_CUSTOMERS: ("purchase_date_sk", D + 8), inc.WEEKLY_COUNTS: ("purchase_wk_sk", D + 7)}
