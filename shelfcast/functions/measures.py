@@ -7,8 +7,6 @@ at the end.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,14 +34,3 @@ def ratio6(numerator: Column, denominator: Column) -> Column:
 
 def zero_if_null(value: Column) -> Column:
     return F.coalesce(value, F.lit(0))
-
-
-def rows_equal(left: Iterable[str], right: Iterable[str] | None = None,
-               left_prefix: str = "", right_prefix: str = "") -> Column:
-    """True when every column pair is equal, NULL equal to NULL."""
-    left = list(left)
-    right = list(right) if right is not None else left
-    cond = F.lit(True)
-    for a, b in zip(left, right):
-        cond = cond & F.col(left_prefix + a).eqNullSafe(F.col(right_prefix + b))
-    return cond

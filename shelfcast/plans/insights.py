@@ -39,15 +39,23 @@ def customer_retention_monthly(lines: DataFrame, date_dim: DataFrame) -> DataFra
                     (F.col("customers") / F.col("cohort_size")).alias("retention")))
 
 
-def item_companions(lines: DataFrame, k: int = 5) -> DataFrame:
+def item_companions(lines: DataFrame, k: int = 5, block_items: int = 500) -> DataFrame:
     """The ``k`` items most often in one order with each item; ties go to the smaller key.
 
     Each pair is counted once, from its smaller item, and then listed for both.
+    An order of more than ``block_items`` items is cut into blocks, and each
+    pair of blocks is joined by itself, so a bulk order is spread over tasks.
     """
     held = (lines.where(eligible() & F.col("order_number").isNotNull() & F.col("item_sk").isNotNull())
             .select("channel", "order_number", "item_sk").distinct())
-    other = held.withColumnRenamed("item_sk", "companion_sk")
-    pairs = (held.join(other, ["channel", "order_number"]).where("item_sk < companion_sk")
+    sizes = held.groupBy("channel", "order_number").agg(F.ceil(F.count(F.lit(1)) / block_items).cast("int").alias("blocks"))
+    blocked = (held.join(sizes, ["channel", "order_number"]).withColumn("block", F.pmod(F.hash("item_sk"), "blocks"))
+               .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+               .select("channel", "order_number", "item_sk", "block",
+                       F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high")))
+    other = blocked.withColumnsRenamed({"item_sk": "companion_sk", "block": "other"})
+    pairs = (blocked.join(other, ["channel", "order_number", "low", "high"])
+             .where("item_sk < companion_sk AND least(block, other) = low AND greatest(block, other) = high")
              .groupBy("item_sk", "companion_sk").agg(F.count(F.lit(1)).alias("orders_together")))
     both = pairs.select(F.explode(F.array(
         F.struct("item_sk", "companion_sk", "orders_together"),

@@ -40,7 +40,3 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return self[name]
-
-
-def tables(spark: SparkSession, folder: str | None) -> Tables:
-    return Tables(spark, folder)

@@ -144,3 +144,10 @@ def test_relationship_samples_hold_keys_of_both_sides(spark, sf0001):
     sample = [r.key_value for r in got.where("edge = 'catalog_sales.cs_item_sk'").collect()]
     assert len(sample) == 5 and set(sample) <= items
     assert got.groupBy("edge").count().where("count > 5").count() == 0
+
+
+def test_large_orders_are_paired_block_by_block(spark):
+    rows = [("web", order, item, D, 1, 1) for order, items in enumerate([range(9), range(4, 12), [1], [2, 2, 5]]) for item in items]
+    lines = spark.createDataFrame(rows, "channel string, order_number bigint, item_sk bigint, sold_date_sk bigint, quantity bigint, sales_price bigint")
+    whole, cut = (insights.item_companions(lines, block_items=n) for n in (500, 2))
+    assert _rows(cut, *cut.columns) == _rows(whole, *cut.columns) and whole.count() == 12 * 5

@@ -188,3 +188,16 @@ def test_legacy_history_by_hand(spark):
     assert _legacy_steps(spark, ["A", "B", "A"]) == [("A", 1, 2), ("B", 2, 3)]
     assert _legacy_steps(spark, ["A", None, None]) == [("A", 1, None), (None, 2, None), (None, 3, None)]
     assert _legacy_steps(spark, ["A", "A"]) == [("A", 1, None)]
+
+
+def test_broken_history_is_noticed(spark):
+    day = [dt.datetime(2001, 1, n) for n in range(1, 9)]
+    rows = [(1, "a", day[0], None), (1, "b", day[1], None),             # two open versions, which overlap
+            (2, "a", day[0], day[3]), (2, "b", day[2], day[4]),         # overlap
+            (3, "a", day[2], day[2]),                                   # no length
+            (4, "a", day[0], day[1]), (4, "a", day[1], None),           # nothing changed
+            (5, "a", day[0], day[1]), (5, "b", day[1], None)]           # sound
+    history = spark.createDataFrame(rows, "k bigint, v string, start_date timestamp_ntz, end_date timestamp_ntz")
+    got = {r["check"]: (r.violations, r.passed) for r in scd2.validate_history(history, "k", ["v"]).collect()}
+    assert got == {"one_open_version": (1, False), "no_overlap": (2, False), "positive_length": (1, False),
+                   "consecutive_differ": (1, False)}
