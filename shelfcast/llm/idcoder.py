@@ -92,7 +92,8 @@ def encode(ids: np.ndarray) -> bytes:
     share0[used], start0[used] = share, np.cumsum(share) - share
     model = _Mixer(lanes)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    out, at = np.zeros((lanes, 3 * BLOCK + 8), np.uint16), np.zeros(lanes, np.int64)
+    # Words of all lanes with the same place lie together, where the lanes write at about the same time.
+    out, at = np.zeros((3 * BLOCK + 8) * lanes, np.uint16), np.arange(lanes)
     last = n - (lanes - 1) * BLOCK
     for step in range(min(n, BLOCK)):
         active = lanes if step < last else lanes - 1
@@ -122,18 +123,21 @@ def encode(ids: np.ndarray) -> bytes:
                 break
             which = need if check is None else check[need]
             l, s = l[need], np.where(settled[need], s[need], (-l[need]) & _MASK32)
-            out[which, at[which]] = l >> _S48
-            at[which] += 1
+            to = at[which]
+            out[to] = l >> _S48
+            at[which] = to + lanes
             lo[which], sp[which] = l << _S16, s << _S16
             check = which
     for _ in range(4):
-        out[np.arange(lanes), at] = low >> _S48
+        out[at] = low >> _S48
         low <<= _S16
-        at += 1
+        at += lanes
+    at //= lanes
     sums = [zlib.crc32(padded[i * BLOCK:min(n, (i + 1) * BLOCK)].tobytes()) for i in range(lanes)]
     table = zlib.compress(used.tobytes() + (share - 1).astype(np.uint16).tobytes())
     return b"".join([struct.pack("<III", n, len(used), len(table)), table, at.astype("<u4").tobytes(),
-                     np.array(sums, "<u4").tobytes(), out[np.arange(out.shape[1]) < at[:, None]].tobytes()])
+                     np.array(sums, "<u4").tobytes(),
+                     out.reshape(-1, lanes)[:at.max()].T[np.arange(at.max()) < at[:, None]].tobytes()])
 
 
 def decode(data: bytes) -> np.ndarray:
