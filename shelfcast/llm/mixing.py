@@ -8,12 +8,14 @@ released block of the earliest deadline meets all deadlines, so at any point
 each source is less than one block away from its target.  When a source is
 used up, the others share its part by their weights.
 
-A mix has about ``BLOCKS`` blocks at any size of the data; only their number
-per source is planned on the driver.
+Blocks hold about ``BLOCK_CHARS`` characters, fewer where the sources are too
+small or too many for that.  The driver sees each source's name and length and
+plans the order of the blocks; the documents stay distributed.
 """
 
 from __future__ import annotations
 
+import bisect
 import heapq
 import math
 from collections.abc import Mapping
@@ -25,8 +27,11 @@ from pyspark.sql.window import Window
 from shelfcast.llm.storage import stored
 from shelfcast.operators.joins import small
 
-BLOCKS = 10_000
-MAX_SOURCES = 10_000
+BLOCK_CHARS = 1 << 20
+#: At least so many blocks, and so many per source on average.
+LEAST_BLOCKS, BLOCKS_PER_SOURCE = 10_000, 8
+#: In a mix of terabytes blocks grow instead, so a source below a millionth of it is one block.
+MOST_BLOCKS = 1_000_000
 RUN_ROWS = 5_000
 MIN_RUNS = 1024
 
@@ -45,14 +50,12 @@ def schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> list[tu
     for end, _, weight in lasts:
         corners.append((before, used, rate))
         used, before, rate = used + (end - before) * rate, end, rate - weight
-    jobs = []
+    jobs, times = [], [start for start, _, _ in corners]
     for source in sources:
-        at, corner = 0.0, 0
+        at = 0.0
         for block in range(blocks[source]):
             release, end = at, (block + 1) / weights[source]
-            while corner + 1 < len(corners) and corners[corner + 1][0] < end:
-                corner += 1
-            start, slots, speed = corners[corner]
+            start, slots, speed = corners[max(0, bisect.bisect_left(times, end) - 1)]
             at = slots + (end - start) * speed
             jobs.append((math.floor(release + 1e-6), math.ceil(at - 1e-6), source, block))
     jobs.sort()
@@ -96,11 +99,10 @@ def mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None,
     totals = stored(sized.groupBy("source", "run").agg(F.sum("chars").alias("chars")), "mix-runs")
     earlier = Window.partitionBy("source").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("source", "run", F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("offset"))
-    volumes = {r["source"]: r["chars"] for r in
-               totals.groupBy("source").agg(F.sum("chars").alias("chars")).limit(MAX_SOURCES + 1).collect()}
-    if len(volumes) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group small ones first")
-    size = max(1, math.ceil(sum(volumes.values()) / BLOCKS))
+    volumes = {r["source"]: r["chars"] for r in totals.groupBy("source").agg(F.sum("chars").alias("chars")).collect()}
+    volume = sum(volumes.values())
+    count = max(BLOCKS_PER_SOURCE * len(volumes), min(MOST_BLOCKS, max(LEAST_BLOCKS, volume // BLOCK_CHARS)))
+    size = max(1, math.ceil(volume / count))
     if weights is None:
         weights = target_weights(volumes, exponent)
     least = min(weights.values(), default=1.0)
@@ -112,12 +114,14 @@ def mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None,
               .join(small(offsets, 1_000_000), ["source", "run"])
               .withColumn("start", F.col("offset") + F.col("before"))
               .withColumn("block", F.floor(F.col("start") / size)))
-    return placed.join(F.broadcast(plan), ["source", "block"]).select("doc_id", "source", "block", "slot", "start")
+    return placed.join(small(plan), ["source", "block"]).select("doc_id", "source", "block", "slot", "start")
 
 
 def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, exponent: float = 0.7) -> DataFrame:
-    """``docs`` in mixed order: written out, the files hold the rows in that order."""
-    order = stored(mixed_order(docs, weights, exponent), "mix-order").select(
-        F.col("doc_id").alias("_doc"), F.col("slot").alias("_slot"), F.col("start").alias("_start"))
-    return (docs.join(order, docs["doc_id"] == order["_doc"])
-            .orderBy("_slot", "_start", "_doc").select(*[docs[c] for c in docs.columns]))
+    """``docs`` in mixed order: written out, the files hold the rows in that order.
+
+    Repeated rows are kept, next to each other.
+    """
+    order = stored(mixed_order(docs, weights, exponent), "mix-order").dropDuplicates(["doc_id"])
+    return (docs.join(order, docs["doc_id"].eqNullSafe(order["doc_id"]))
+            .orderBy(order["slot"], order["start"], order["doc_id"]).select(*[docs[c] for c in docs.columns]))
