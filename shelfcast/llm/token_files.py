@@ -23,7 +23,7 @@ from shelfcast.llm import idcoder
 from shelfcast.llm.storage import shuffle_width
 
 CHUNK_IDS = 8_000_000
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 3_000_000
 CHUNK_SCHEMA = ("part int, chunk int, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, data binary")
 
 
