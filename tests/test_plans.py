@@ -44,3 +44,10 @@ def test_weekly_stock_shuffles_once(spark, sf0001):
     # One shuffle for sales, one for stock; the join reuses both.  The
     # other exchanges broadcast the calendar.
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_coverage_gaps_read_each_count_once(spark, sf0001):
+    plan = _plan(stock.build_inventory_coverage_gaps(spark, sf0001))
+    # Counts repeated for every week they cover looked small enough to broadcast.
+    assert "Generate" not in plan
+    assert "inv_date_sk" in plan and plan.count("inventory.parquet") == 1
