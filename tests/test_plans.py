@@ -1,6 +1,8 @@
 """Plan properties: filters reach the scans, no row-at-a-time Python, no
 Cartesian products, and stock aggregation shuffles once."""
 
+import datetime as dt
+
 import pytest
 
 from shelfcast.plans import (approx, customers, dimensions, models, profiling, quality, replay,
@@ -51,3 +53,15 @@ def test_coverage_gaps_read_each_count_once(spark, sf0001):
     # Counts repeated for every week they cover looked small enough to broadcast.
     assert "Generate" not in plan
     assert "inv_date_sk" in plan and plan.count("inventory.parquet") == 1
+
+
+def test_more_stock_is_summed_in_more_parts(spark, monkeypatch):
+    days = spark.createDataFrame([(7, dt.date(2001, 7, 1), 0, 27, 2001), (8, dt.date(2001, 7, 2), 1, 27, 2001)],
+                                 "d_date_sk long, cal_dt date, day_of_wk_num int, wk_num int, yr_num int")
+    counts = spark.range(100).selectExpr("7 + id % 2 AS inv_date_sk", "id div 2 AS inv_item_sk",
+                                         "1L AS inv_warehouse_sk", "id AS inv_quantity_on_hand")
+    monkeypatch.setattr(sales, "STOCK_ROWS_PER_TASK", 5)
+    week = sales.weekly_stock(counts, days)
+    assert ", 20), REPARTITION_BY_NUM" in _plan(week)
+    assert sorted((r.item_sk, r.latest_qty, r.total_qty, r.counts) for r in week.collect()) == [
+        (i, 2 * i + 1, 4 * i + 1, 2) for i in range(50)]
