@@ -11,13 +11,17 @@ Shared text is found in two ways, side by side:
   that finds a pair of the wanted similarity with the wanted recall.  In a band,
   the first text of a key stands for it and the others are checked against it
   by their exact Jaccard similarity, so a key of any size costs one row per
-  text.  Similar lines form components, each kept in its first document only.
+  text.  Links that the bands miss are found by rare shingles: if all shingles
+  are put in one order, two similar lines always share one of their first few.
+  Only lines that the bands left apart are compared there.  Similar lines form
+  components, each kept in its first document only.
 
 Every match is then extended word by word for as long as both documents agree.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -37,6 +41,14 @@ REACH = 5
 SHORTEST = WINDOW + REACH - 1
 ROWS = 2
 
+# Common shingles come last in the order, so that few lines share their first ones.  They are learnt from about this
+# many documents; links are found whole with any order.
+SAMPLED_DOCS = 10_000
+COMMON_SHINGLES = 100_000
+
+# Lines that one part of a shared shingle compares with all others that hold it.
+LINES_PER_PART = 1000
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(31)
 
@@ -89,13 +101,41 @@ def long_lines(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     return (np.cumsum(sizes) - sizes)[long], sizes[long]
 
 
-def candidates(docs: DataFrame, bands: int) -> DataFrame:
-    """doc_id, start (word number), words (their number), same (hash of the text) and, for lines, their band keys."""
+def common_shingles(docs: DataFrame) -> np.ndarray:
+    """Shingles that several long lines of a sample hold, the most common last."""
+
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = [np.zeros(0, np.uint64)]
+            for text in frame["text"]:
+                shingles = shingle_hashes(words_of(text))
+                found += [shingles[first:first + size - (WORDS_PER_SHINGLE - 1)] for first, size in zip(*long_lines(text))]
+            yield pd.DataFrame({"shingle": np.concatenate(found).view(np.int64)})
+
+    every = max(1, docs.count() // SAMPLED_DOCS)
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
+    top = (sample.select(F.col("text").cast("binary").alias("text")).mapInPandas(cut, "shingle bigint")
+           .groupBy("shingle").count().where("count > 2").orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES))
+    return np.array([row.shingle for row in top.collect()][::-1], np.int64).view(np.uint64)
+
+
+def shared_by_similar(shingles: np.ndarray, ranks: np.ndarray, similarity: float) -> tuple[int, np.ndarray]:
+    """Number of different shingles, and the first ones by rank: any similar line has one of them among its own first."""
+    different, at = np.unique(shingles, return_index=True)
+    ordered = different[np.argsort(ranks[at], kind="stable")]
+    return len(ordered), ordered[:len(ordered) - math.ceil(similarity * len(ordered) - 1e-9) + 1]
+
+
+def candidates(docs: DataFrame, bands: int, similarity: float) -> DataFrame:
+    """doc_id, start (word number), words (their number), same (hash of the text) and, for lines, their band keys,
+    number of different shingles and rarest shingles."""
+    common = common_shingles(docs)
+    by_hash = np.argsort(common)
     factors = _mixed(np.arange(1, bands * ROWS + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)) | np.uint64(1)
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            ids, starts, sizes, same, keys = [], [], [], [], []
+            ids, starts, sizes, same, keys, counts, rarest = [], [], [], [], [], [], []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
                 shingles = shingle_hashes(words_of(text))
                 windows = _joined(shingles, SHINGLES_PER_WINDOW, WORDS_PER_SHINGLE)
@@ -108,6 +148,8 @@ def candidates(docs: DataFrame, bands: int) -> DataFrame:
                 sizes += [np.full(len(picked), WINDOW), size]
                 same.append(windows[picked])
                 keys += [None] * len(picked)
+                counts += [0] * len(picked)
+                rarest += [None] * len(picked)
                 if len(first):
                     # Every other stretch between these bounds is a line; the added 0 lets the last one end.
                     bounds = np.stack([first, first + size - (WORDS_PER_SHINGLE - 1)], axis=1).ravel()
@@ -118,13 +160,22 @@ def candidates(docs: DataFrame, bands: int) -> DataFrame:
                     lowest = np.stack([np.minimum.reduceat(_mixed(padded * f), bounds)[::2] for f in factors], axis=1)
                     band = _mixed(lowest[:, ::ROWS] * np.uint64(31) + lowest[:, 1::ROWS]) + np.arange(bands, dtype=np.uint64)
                     keys += list(band.view(np.int64))
+                    ranks = np.zeros(len(shingles), np.int64)
+                    if len(common):
+                        nearest = by_hash[np.searchsorted(common, shingles, sorter=by_hash).clip(max=len(common) - 1)]
+                        ranks = np.where(common[nearest] == shingles, nearest + 1, 0)
+                    for a, b in bounds.reshape(-1, 2):
+                        count, rare = shared_by_similar(shingles[a:b], ranks[a:b], similarity)
+                        counts.append(count)
+                        rarest.append(rare.view(np.int64))
             if ids:
                 yield pd.DataFrame({"doc_id": np.concatenate(ids), "start": np.concatenate(starts).astype(np.int32),
                                     "words": np.concatenate(sizes).astype(np.int32),
-                                    "same": np.concatenate(same).view(np.int64), "bands": keys})
+                                    "same": np.concatenate(same).view(np.int64), "bands": keys,
+                                    "shingles": np.array(counts, np.int32), "rarest": rarest})
 
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
-        cut, "doc_id bigint, start int, words int, same bigint, bands array<bigint>")
+        cut, "doc_id bigint, start int, words int, same bigint, bands array<bigint>, shingles int, rarest array<bigint>")
 
 
 def _pieces(docs: DataFrame, wanted: DataFrame, parts: Callable[[bytes], Sequence], kind: str) -> DataFrame:
@@ -149,22 +200,52 @@ def _pieces(docs: DataFrame, wanted: DataFrame, parts: Callable[[bytes], Sequenc
             .select("doc_id", "p.at", "p.look", "p.piece"))
 
 
+def _alike(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """Those ``pairs`` (a, b) whose exact Jaccard similarity is high enough."""
+    ends = (pairs.join(shingles.select(F.col("same").alias("a"), F.col("piece").alias("here")), "a")
+            .join(shingles.select(F.col("same").alias("b"), F.col("piece").alias("there")), "b"))
+    alike = F.size(F.array_intersect("here", "there")) >= similarity * F.size(F.array_union("here", "there"))
+    return ends.where(alike).select("a", "b")
+
+
+def _left_apart(rare: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """a, b: lines of different ``groups`` that share a rare shingle and may be similar."""
+    placed = stored(rare.join(groups, F.col("same") == F.col("node"), "left")
+                    .select("key", "same", "shingles", "place", F.coalesce("component", "same").alias("component")),
+                    "passages-rare-groups")
+    mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.ceil(F.count(F.lit(1)) / LINES_PER_PART).alias("parts"))
+             .where("low < high").select("key", "parts"))
+    lines = stored(placed.join(mixed, "key"), "passages-apart")
+    here = lines.withColumn("part", F.expr("pmod(same, parts)")).alias("x")
+    there = lines.withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)"))).alias("y")
+    # Counted from the first shingle that two lines share, each must have enough left to be similar.
+    left = F.least(F.col("x.shingles") - F.col("x.place"), F.col("y.shingles") - F.col("y.place"))
+    enough = left * (1 + similarity) >= similarity * (F.col("x.shingles") + F.col("y.shingles")) - 1e-6
+    return (here.join(there, (F.col("x.key") == F.col("y.key")) & (F.col("x.part") == F.col("y.part"))
+                      & (F.col("x.same") < F.col("y.same")) & (F.col("x.component") != F.col("y.component")) & enough)
+            .select(F.col("x.same").alias("a"), F.col("y.same").alias("b")).distinct())
+
+
 def _similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """a, b: hashes of different lines that are similar enough."""
-    texts = stored(lines.groupBy("same").agg(F.min(F.struct("doc_id", "start", "words", "bands")).alias("at")),
-                   "passages-lines")
+    """a, b: hashes of different lines, linked so that similar ones are always connected."""
+    texts = stored(lines.groupBy("same").agg(F.min(F.struct("doc_id", "start", "words", "bands", "shingles", "rarest"))
+                                             .alias("at")), "passages-lines")
     members = texts.select("same", F.explode("at.bands").alias("key"))
     leads = members.groupBy("key").agg(F.min("same").alias("lead"), F.max("same").alias("last")).where("lead < last")
-    pairs = stored(members.join(leads, "key").where("same != lead").select("same", "lead").distinct(), "passages-pairs")
-    wanted = (pairs.select("same").unionByName(pairs.select(F.col("lead").alias("same"))).distinct().join(texts, "same")
-              .select("same", "at.doc_id", F.col("at.start").alias("at"),
-                      (F.col("at.words") - (WORDS_PER_SHINGLE - 1)).alias("look")))
+    pairs = stored(members.join(leads, "key").where("same != lead")
+                   .select(F.col("same").alias("a"), F.col("lead").alias("b")).distinct(), "passages-pairs")
+    firsts = texts.select("same", "at.shingles", F.posexplode("at.rarest").alias("place", "key"))
+    shared = firsts.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    rare = stored(firsts.join(shared, "key"), "passages-rare")
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("same")).unionByName(rare.select("same")).distinct()
+    wanted = compared.join(texts, "same").select("same", "at.doc_id", F.col("at.start").alias("at"),
+                                                 (F.col("at.words") - (WORDS_PER_SHINGLE - 1)).alias("look"))
     found = _pieces(docs, wanted.drop("same"), lambda text: shingle_hashes(words_of(text)).astype(np.uint32).view(np.int32), "int")
     shingles = stored(wanted.join(found, ["doc_id", "at", "look"]).select("same", "piece"), "passages-texts")
-    ends = (pairs.join(shingles, "same").withColumnRenamed("piece", "here")
-            .join(shingles.select(F.col("same").alias("lead"), F.col("piece").alias("there")), "lead"))
-    alike = F.size(F.array_intersect("here", "there")) >= similarity * F.size(F.array_union("here", "there"))
-    return ends.where(alike).select(F.col("same").alias("a"), F.col("lead").alias("b"))
+    groups = connected_components(_alike(pairs, shingles, similarity), "passages-banded")
+    return (groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            .unionByName(_alike(_left_apart(rare, groups, similarity), shingles, similarity)))
 
 
 def _end(at: Column, kept_doc: Column, kept_at: Column, look: int) -> Column:
@@ -227,9 +308,10 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
     space apart), n_words and kept_doc_id, the smallest document in which a
     copy of any part of the passage stays.  Texts of less than ``SHORTEST``
     words, null ones included, give no rows.  Copies within a single
-    document stay.  Other columns are ignored.
+    document stay.  Other columns are ignored.  ``recall`` is the share of
+    similar lines that the bands alone find; the rest is found beside them.
     """
-    found = stored(candidates(docs, bands_for(similarity, recall)), "passages-candidates")
+    found = stored(candidates(docs, bands_for(similarity, recall), similarity), "passages-candidates")
     matches = stored(_repeated_windows(found.where("bands IS NULL").select("doc_id", "start", "same"))
                      .unionByName(_repeated_lines(docs, found.where("bands IS NOT NULL"), similarity)), "passages-matches")
     in_text = Window.partitionBy("doc_id").orderBy("first", "end")

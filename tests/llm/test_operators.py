@@ -287,6 +287,21 @@ def test_lines_with_a_changed_word_are_found_whole(spark):
     assert len(whole) >= 0.85 * 40
 
 
+def test_no_similar_line_is_left_out(spark):
+    # Chains in which each line is similar to the next one only, and single pairs just above the wanted similarity.
+    texts, first = [], []
+    for i in range(60):
+        words = prose(900 + i, 50).split()
+        lead = len(texts)
+        for changed in ((), (25,), (25, 12)):
+            texts.append(" ".join(f"new{i}" if at in changed else w for at, w in enumerate(words)))
+            first.append(lead)
+    shingles = [{tuple(t.split()[k:k + 5]) for k in range(46)} for t in texts]
+    assert all(len(a & b) >= 0.8 * len(a | b) for i, (a, b) in enumerate(zip(shingles, shingles[1:])) if i % 3 < 2)
+    got = {r.doc_id: (r.first_word, r.n_words, r.kept_doc_id) for r in passages.repeated_passages(docs(spark, texts)).collect()}
+    assert got == {i: (0, 50, lead) for i, lead in enumerate(first) if i != lead}
+
+
 @pytest.mark.parametrize("ids", [[], [7], [0] * 5000, list(range(3000)), [1, 2, 3, 65535] * 700])
 def test_ids_survive_a_round_trip(ids):
     data = idcoder.encode(np.array(ids, np.uint16))
