@@ -13,6 +13,9 @@ from shelfcast.sources.tables import Tables
 
 CUBE = ("channel", "warehouse_sk", "category")
 
+# Sales lines whose cuts one task sums; each line takes part in eight.
+LINES_PER_TASK = 100_000
+
 
 def _dated(lines: DataFrame, date_dim: DataFrame) -> DataFrame:
     """Eligible lines sold on a day of the calendar, with the date."""
@@ -66,14 +69,19 @@ def sales_cube_monthly(lines: DataFrame, date_dim: DataFrame, item: DataFrame) -
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("qty"),
                  F.sum(line_amount("sales_price", "quantity")).alias("amount"), F.sum("net_profit").alias("profit")))
     measures = ["lines", "qty", "amount", "profit"]
-    sets = [[c for i, c in enumerate(CUBE) if not all_bits >> i & 1] for all_bits in range(8)]
-    keys = ["month", "bill_customer_sk"]
-    per_buyer = join_dim(sums, kinds, "item_sk").groupingSets([keys + s for s in sets], *keys, *CUBE).agg(
-        *[F.sum(c).alias(c) for c in measures], *[F.grouping(c).alias(f"all_{c}") for c in CUBE])
+    # All cuts of a buyer's month are summed where its sales lie, so the eight copies of each row are never shuffled.
+    parts = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-lines.count() // LINES_PER_TASK))
+    by_buyer = join_dim(sums, kinds, "item_sk").repartition(parts, "month", "bill_customer_sk")
     flags = [f"all_{c}" for c in CUBE]
+    cuts = F.explode(F.array(*[F.struct(*[F.lit(bool(cut >> i & 1)).alias(f) for i, f in enumerate(flags)])
+                               for cut in range(2 ** len(CUBE))]))
+    per_buyer = (by_buyer.withColumn("cut", cuts)
+                 .select("month", "bill_customer_sk", *[F.when(~F.col(f"cut.{f}"), F.col(c)).alias(c) for c, f in zip(CUBE, flags)],
+                         "cut.*", *measures)
+                 .groupBy("month", "bill_customer_sk", *CUBE, *flags).agg(*[F.sum(c).alias(c) for c in measures]))
     return (per_buyer.groupBy("month", *CUBE, *flags)
             .agg(F.count("bill_customer_sk").alias("customers"), *[F.sum(c).alias(c) for c in measures])
-            .select("month", *CUBE, *[(F.col(flag) == 1).alias(name) for flag, name in zip(
+            .select("month", *CUBE, *[F.col(flag).alias(name) for flag, name in zip(
                 flags, ("all_channels", "all_warehouses", "all_categories"))],
                     "lines", "customers", "qty", money(F.col("amount")).alias("amount"), money(F.col("profit")).alias("profit")))
 

@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 
 from shelfcast.plans import (approx, customers, dimensions, models, profiling, quality, replay,
-                             reports, sales, stock)
+                             reports, sales, segments, stock)
 from shelfcast.sources import inventory_files
 
 MODULES = [approx, customers, dimensions, models, profiling, quality, replay, reports, sales,
@@ -65,3 +65,11 @@ def test_more_stock_is_summed_in_more_parts(spark, monkeypatch):
     assert ", 20), REPARTITION_BY_NUM" in _plan(week)
     assert sorted((r.item_sk, r.latest_qty, r.total_qty, r.counts) for r in week.collect()) == [
         (i, 2 * i + 1, 4 * i + 1, 2) for i in range(50)]
+
+
+def test_monthly_cube_never_shuffles_a_row_per_cut(spark, sf0001):
+    plan = _plan(segments.build_sales_cube_monthly(spark, sf0001))
+    # From the last step up: the cuts' totals, then the copies of each row, made after the buyers' rows were dealt.
+    last, copied, dealt = (plan.index(step) for step in ("Exchange hashpartitioning(month", "Generate", "REPARTITION_BY_NUM"))
+    assert "Expand" not in plan and last < copied < dealt
+    assert plan[last:dealt].count("Exchange") == 2
