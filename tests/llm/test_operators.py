@@ -302,6 +302,20 @@ def test_no_similar_line_is_left_out(spark):
     assert got == {i: (0, 50, lead) for i, lead in enumerate(first) if i != lead}
 
 
+def test_lines_with_only_a_passage_in_common_are_not_compared(spark):
+    # Each line has 30 words of its own around 40 shared ones; the last line is nearly the first.
+    shared = prose(50, 40)
+    texts = [f"{prose(1100 + i, 15)} {shared} {prose(1200 + i, 15)}" for i in range(40)]
+    texts.append(texts[0] + " more")
+    lines_ = passages.candidates(docs(spark, texts), 3, 0.8).where("bands IS NOT NULL").collect()
+    doc_of = {r.same: r.doc_id for r in lines_}
+    different = spark.createDataFrame([(r.same, r) for r in lines_], "same long, at struct<doc_id long, start int, words int, "
+                                      "same long, bands array<long>, shingles int, sketch array<long>, rarest array<long>>")
+    alone = spark.createDataFrame([], "node long, component long")
+    pairs = passages._left_apart(different, alone, 0.8).collect()
+    assert [{doc_of[p.a], doc_of[p.b]} for p in pairs] == [{0, 40}]
+
+
 @pytest.mark.parametrize("ids", [[], [7], [0] * 5000, list(range(3000)), [1, 2, 3, 65535] * 700])
 def test_ids_survive_a_round_trip(ids):
     data = idcoder.encode(np.array(ids, np.uint16))
